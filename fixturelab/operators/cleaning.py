@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixturelab.functions.dates import parse_day_first_date
 from fixturelab.functions.numbers import whole_number
-from fixturelab.operators.odds import Bookmaker, odds_summary_columns
+from fixturelab.operators.odds import QUOTES_COLUMN, Bookmaker, odds_summary_columns, with_quotes
 
 # Count columns of a results row that become nullable integers.
 COUNT_COLUMNS = (
@@ -66,8 +66,8 @@ def typed_matches(raw: DataFrame, bookmakers: list[Bookmaker], with_counts: bool
     for c in COUNT_COLUMNS[2:]:
         cols.append((whole_number(F.col(c)) if with_counts and c in raw.columns else F.lit(None).cast("bigint")).alias(c))
     cols += [maybe("div_name"), maybe("season")]
-    cols += odds_summary_columns(bookmakers)
-    return raw.select(*cols)
+    cols += odds_summary_columns()
+    return with_quotes(raw, bookmakers).select(*cols)
 
 
 def newest_first(df: DataFrame, date_col: str = "match_date", id_col: str = "match_id") -> DataFrame:

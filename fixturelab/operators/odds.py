@@ -157,12 +157,22 @@ def _best(quotes: Column, field: str, col_field: str) -> Column:
         q[field].alias("p"), (-q["priority"]).alias("np"), q[col_field].alias("c"))))
 
 
-def odds_summary_columns(bookmakers: list[Bookmaker]) -> list[Column]:
-    """AVG_BETH/D/A (half-up means to 2 decimals), MAX_BETH/D/A and the columns that offered them.
+QUOTES_COLUMN = "__quotes"
+
+
+def with_quotes(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
+    """Add the per-row quote array once, so the nine summary columns read it instead of
+    re-evaluating the wide per-bookmaker expression each time."""
+    return df.withColumn(QUOTES_COLUMN, quote_array(bookmakers))
+
+
+def odds_summary_columns(quotes: Column | None = None) -> list[Column]:
+    """AVG_BETH/D/A (half-up means to 2 decimals), MAX_BETH/D/A and the columns that offered them,
+    computed from the quote column added by ``with_quotes``.
 
     Equal best prices go to the bookmaker with the smaller priority.
     """
-    quotes = quote_array(bookmakers)
+    quotes = F.col(QUOTES_COLUMN) if quotes is None else quotes
     out = []
     for o, x in zip(OUTCOMES, ("hx", "dx", "ax")):
         out.append(_mean_half_up(quotes, x).alias(f"AVG_BET{o}"))
