@@ -34,6 +34,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder (set on the context so ``DataFrame.checkpoint`` can use it)."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        base = tempfile.mkdtemp(prefix="fixturelab-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def stable_dir(spark: SparkSession, name: str) -> str:
+    """A fixed folder under the shared checkpoint folder, for artefacts later runs read (models)."""
+    return f"{checkpoint_base(spark)}/fixturelab/{name}"
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A folder for lineage cuts, model files and stream state under the cluster's shared folder.
 
@@ -41,13 +58,5 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     a local-mode session without either setting gets a fresh private folder, because a
     machine-local folder is meaningless to executors on other hosts.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        base = tempfile.mkdtemp(prefix="fixturelab-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
     run = os.urandom(6).hex()
-    return f"{base}/fixturelab/{name}-{run}"
+    return f"{checkpoint_base(spark)}/fixturelab/{name}-{run}"
