@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixturelab.functions.dates import parse_day_first_date
 from fixturelab.functions.numbers import whole_number
-from fixturelab.operators.odds import QUOTES_COLUMN, Bookmaker, odds_summary_columns, with_quotes
+from fixturelab.operators.odds import OUTCOMES, Bookmaker, with_odds_summary
 
 # Count columns of a results row that become nullable integers.
 COUNT_COLUMNS = (
@@ -66,8 +66,13 @@ def typed_matches(raw: DataFrame, bookmakers: list[Bookmaker], with_counts: bool
     for c in COUNT_COLUMNS[2:]:
         cols.append((whole_number(F.col(c)) if with_counts and c in raw.columns else F.lit(None).cast("bigint")).alias(c))
     cols += [maybe("div_name"), maybe("season")]
-    cols += odds_summary_columns()
-    return with_quotes(raw, bookmakers).select(*cols)
+    odds_cols = [f"{k}{o}" for k in ("AVG_BET", "MAX_BET") for o in OUTCOMES] + [f"MAX_BET{o}_COMP" for o in OUTCOMES]
+    return with_odds_summary(raw.select(*cols, *_price_columns(bookmakers)), bookmakers).select(
+        *[c for c in CLEAN_COLUMNS if c not in odds_cols], *odds_cols)
+
+
+def _price_columns(bookmakers: list[Bookmaker]) -> list[str]:
+    return sorted({c for b in bookmakers for c in (b.home, b.draw, b.away)})
 
 
 def newest_first(df: DataFrame, date_col: str = "match_date", id_col: str = "match_id") -> DataFrame:

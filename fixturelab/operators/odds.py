@@ -157,31 +157,41 @@ def _best(quotes: Column, field: str, col_field: str) -> Column:
         q[field].alias("p"), (-q["priority"]).alias("np"), q[col_field].alias("c"))))
 
 
-QUOTES_COLUMN = "__quotes"
-
-
-def with_quotes(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
-    """Add the per-row quote array once, so the nine summary columns read it instead of
-    re-evaluating the wide per-bookmaker expression each time."""
-    return df.withColumn(QUOTES_COLUMN, quote_array(bookmakers))
-
-
-def odds_summary_columns(quotes: Column | None = None) -> list[Column]:
-    """AVG_BETH/D/A (half-up means to 2 decimals), MAX_BETH/D/A and the columns that offered them,
-    computed from the quote column added by ``with_quotes``.
-
-    Equal best prices go to the bookmaker with the smaller priority.
+def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
+    """Add AVG_BETH/D/A (half-up means to 2 decimals), MAX_BETH/D/A and MAX_BET*_COMP.
+
+    A bookmaker's triple counts when its home price is a number and neither other price is
+    non-numeric text; missing draw or away prices are skipped per outcome.  Equal best prices go
+    to the bookmaker with the smaller priority.  Everything is plain column arithmetic across
+    the bookmaker columns, so the projection stays inside whole-stage code generation; prices
+    are parsed in a first projection so each regular expression runs once per value.
     """
-    quotes = F.col(QUOTES_COLUMN) if quotes is None else quotes
-    out = []
-    for o, x in zip(OUTCOMES, ("hx", "dx", "ax")):
-        out.append(_mean_half_up(quotes, x).alias(f"AVG_BET{o}"))
-    best = {o: _best(quotes, f, c) for o, f, c in zip(OUTCOMES, ("h", "d", "a"), ("hcol", "dcol", "acol"))}
-    for o in OUTCOMES:
-        out.append(best[o]["p"].alias(f"MAX_BET{o}"))
+    if not bookmakers:
+        return df.select("*", *[F.lit(None).cast("double").alias(f"AVG_BET{o}") for o in OUTCOMES],
+                         *[F.lit(None).cast("double").alias(f"MAX_BET{o}") for o in OUTCOMES],
+                         *[F.lit(None).cast("string").alias(f"MAX_BET{o}_COMP") for o in OUTCOMES])
+    parsed_cols = []
+    for b in bookmakers:
+        h, d, a = F.col(b.home), F.col(b.draw), F.col(b.away)
+        keep = F.coalesce(is_decimal_text(h) & ~_is_text_price(d) & ~_is_text_price(a), F.lit(False))
+        for o in OUTCOMES:
+            c = F.col(b.column(o))
+            parsed_cols.append(F.when(keep, price(c)).alias(f"__p_{b.code}_{o}"))
+            parsed_cols.append(F.when(keep, exact_price(c)).alias(f"__x_{b.code}_{o}"))
+    parsed = df.select("*", *parsed_cols)
+    helpers = [c for c in parsed.columns if c.startswith("__p_") or c.startswith("__x_")]
+    averages, bests, comps = [], [], []
     for o in OUTCOMES:
-        out.append(best[o]["c"].alias(f"MAX_BET{o}_COMP"))
-    return out
+        prices = [F.col(f"__p_{b.code}_{o}") for b in bookmakers]
+        exact = [F.col(f"__x_{b.code}_{o}") for b in bookmakers]
+        count = sum((F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for x in exact), F.lit(0))
+        total = sum((F.coalesce(x, F.lit(0).cast(SUM_DECIMAL)) for x in exact), F.lit(0).cast(SUM_DECIMAL))
+        averages.append(F.when(count > 0, F.round(total / count, 2).cast("double")).alias(f"AVG_BET{o}"))
+        best = F.greatest(*prices) if len(prices) > 1 else prices[0]
+        bests.append(best.alias(f"MAX_BET{o}"))
+        comps.append(F.coalesce(*[F.when(p == best, F.lit(b.column(o))) for p, b in zip(prices, bookmakers)],
+                                F.lit(None).cast("string")).alias(f"MAX_BET{o}_COMP"))
+    return parsed.select("*", *averages, *bests, *comps).drop(*helpers)
 
 
 def match_quotes(matches: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:

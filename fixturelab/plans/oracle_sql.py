@@ -70,3 +70,95 @@ RECENT_GAMES_SQL = "WITH " + APPEARANCES_CTE + """
 SELECT team, date, scope, CAST(count(*) AS INTEGER) AS games,
        list(match_id ORDER BY gd DESC, match_id DESC) AS match_ids
 FROM win GROUP BY team, date, scope HAVING count(*) >= 3"""
+
+# Dictionary keys that are columns of match_rows, with bookmaker, outcome and line number.
+ODDS_LONG_CTE = r"""
+dict AS (
+  SELECT line_no, split_part(line, ' = ', 1) AS col,
+         upper(regexp_extract(split_part(line, ' = ', 1), '^odds_(.*)_[^_]*$', 1)) AS bookmaker,
+         upper(right(split_part(line, ' = ', 1), 1)) AS outcome
+  FROM odds_dictionary WHERE contains(line, ' = ')
+),
+cols AS (SELECT column_name AS col FROM information_schema.columns WHERE table_name = 'match_rows'),
+present AS (SELECT d.* FROM dict d JOIN cols c USING (col)),
+wide AS (SELECT match_id, COALESCE(COLUMNS('^odds_'), '<null>') FROM match_rows),
+long_raw AS (UNPIVOT wide ON COLUMNS('^odds_') INTO NAME col VALUE v),
+long AS (SELECT match_id, col, NULLIF(v, '<null>') AS v FROM long_raw),
+coverage AS (
+  SELECT p.col AS column_name, p.bookmaker, p.outcome,
+         CAST(count(*) FILTER (WHERE l.v IS NULL) AS BIGINT) AS nulls,
+         CAST(count(*) AS BIGINT) AS row_count, p.line_no
+  FROM present p JOIN long l USING (col)
+  GROUP BY p.col, p.bookmaker, p.outcome, p.line_no
+),
+usable AS (
+  SELECT bookmaker,
+         max(nulls) FILTER (WHERE outcome = 'H') AS home_nulls,
+         min(line_no) FILTER (WHERE outcome = 'H') AS home_line,
+         max(column_name) FILTER (WHERE outcome = 'H') AS hcol,
+         max(column_name) FILTER (WHERE outcome = 'D') AS dcol,
+         max(column_name) FILTER (WHERE outcome = 'A') AS acol
+  FROM coverage GROUP BY bookmaker
+  HAVING hcol IS NOT NULL AND dcol IS NOT NULL AND acol IS NOT NULL
+),
+priority AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY home_nulls, home_line) AS INTEGER) AS priority FROM usable
+),
+one_row AS (SELECT * FROM match_rows QUALIFY row_number() OVER (PARTITION BY match_id) = 1),
+one_wide AS (SELECT match_id, COALESCE(COLUMNS('^odds_'), '<null>') FROM one_row),
+one_raw AS (UNPIVOT one_wide ON COLUMNS('^odds_') INTO NAME col VALUE v),
+one_long AS (SELECT match_id, col, NULLIF(v, '<null>') AS v FROM one_raw),
+triples AS (
+  SELECT l.match_id, p.bookmaker, p.priority, p.hcol, p.dcol, p.acol,
+         max(l.v) FILTER (WHERE l.col = p.hcol) AS hs,
+         max(l.v) FILTER (WHERE l.col = p.dcol) AS ds,
+         max(l.v) FILTER (WHERE l.col = p.acol) AS as_
+  FROM one_long l JOIN priority p ON l.col IN (p.hcol, p.dcol, p.acol)
+  GROUP BY ALL
+),
+quotes AS (
+  SELECT match_id, bookmaker, priority, hcol, dcol, acol,
+         CAST(hs AS DOUBLE) AS h, TRY_CAST(ds AS DOUBLE) AS d, TRY_CAST(as_ AS DOUBLE) AS a,
+         CAST(CAST(hs AS DECIMAL(20,10)) * 10000000000 AS HUGEINT) AS hu,
+         CAST(CAST(ds AS DECIMAL(20,10)) * 10000000000 AS HUGEINT) AS du,
+         CAST(CAST(as_ AS DECIMAL(20,10)) * 10000000000 AS HUGEINT) AS au
+  FROM triples
+  WHERE regexp_full_match(hs, '([0-9]+\.?[0-9]*|\.[0-9]+)')
+    AND (ds IS NULL OR regexp_full_match(ds, '([0-9]+\.?[0-9]*|\.[0-9]+)'))
+    AND (as_ IS NULL OR regexp_full_match(as_, '([0-9]+\.?[0-9]*|\.[0-9]+)'))
+),
+summary AS (
+  SELECT m.match_id,
+    (2 * sum(q.hu) + count(q.hu) * 100000000) // (2 * count(q.hu) * 100000000) / 100.0 AS AVG_BETH,
+    (2 * sum(q.du) + count(q.du) * 100000000) // (2 * count(q.du) * 100000000) / 100.0 AS AVG_BETD,
+    (2 * sum(q.au) + count(q.au) * 100000000) // (2 * count(q.au) * 100000000) / 100.0 AS AVG_BETA,
+    max(q.h) AS MAX_BETH, max(q.d) AS MAX_BETD, max(q.a) AS MAX_BETA,
+    first(q.hcol ORDER BY q.h DESC NULLS LAST, q.priority) FILTER (WHERE q.h IS NOT NULL) AS MAX_BETH_COMP,
+    first(q.dcol ORDER BY q.d DESC NULLS LAST, q.priority) FILTER (WHERE q.d IS NOT NULL) AS MAX_BETD_COMP,
+    first(q.acol ORDER BY q.a DESC NULLS LAST, q.priority) FILTER (WHERE q.a IS NOT NULL) AS MAX_BETA_COMP
+  FROM (SELECT DISTINCT match_id FROM match_rows) m LEFT JOIN quotes q USING (match_id)
+  GROUP BY m.match_id
+)"""
+
+ODDS_COVERAGE_SQL = "WITH " + ODDS_LONG_CTE + "\nSELECT * FROM coverage"
+
+BOOKMAKER_PRIORITY_SQL = "WITH " + ODDS_LONG_CTE + "\nSELECT bookmaker, CAST(home_nulls AS BIGINT) AS home_nulls, priority FROM priority"
+
+MATCH_QUOTES_SQL = "WITH " + ODDS_LONG_CTE + "\nSELECT match_id, bookmaker, priority, h, d, a FROM quotes"
+
+AVERAGE_ODDS_SQL = "WITH " + ODDS_LONG_CTE + "\nSELECT match_id, AVG_BETH, AVG_BETD, AVG_BETA FROM summary"
+
+BEST_ODDS_SQL = ("WITH " + ODDS_LONG_CTE + "\nSELECT match_id, MAX_BETH, MAX_BETD, MAX_BETA, "
+                 "MAX_BETH_COMP, MAX_BETD_COMP, MAX_BETA_COMP FROM summary")
+
+CLEAN_MATCHES_SQL = "WITH " + TYPED + ", " + ODDS_LONG_CTE + """
+SELECT t.match_id, t.div, t.match_date, t.home_team, t.away_team, t.home_goals, t.away_goals, t.full_time_result,
+       t.home_shots, t.away_shots, t.home_shots_on_target, t.away_shots_on_target, t.home_reds, t.away_reds,
+       t.div_name, t.season, s.AVG_BETH, s.AVG_BETD, s.AVG_BETA, s.MAX_BETH, s.MAX_BETD, s.MAX_BETA,
+       s.MAX_BETH_COMP, s.MAX_BETD_COMP, s.MAX_BETA_COMP
+FROM typed t JOIN summary s USING (match_id)"""
+
+ENCODE_OUTCOME_SQL = """
+SELECT match_id, full_time_result,
+       CAST(CASE full_time_result WHEN 'A' THEN 0 WHEN 'D' THEN 1 WHEN 'H' THEN 2 END AS INTEGER) AS label
+FROM match_rows"""

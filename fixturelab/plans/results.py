@@ -61,8 +61,7 @@ def _per_match(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFr
     raw = _results(spark, data_dir)
     price_cols = sorted({c for b in bookmakers for c in (b.home, b.draw, b.away)})
     distinct = raw.select("match_id", *price_cols).dropDuplicates(["match_id"])
-    summary = odds.with_quotes(distinct, bookmakers).select("match_id", *odds.odds_summary_columns())
-    return summary.select("match_id", *columns)
+    return odds.with_odds_summary(distinct, bookmakers).select("match_id", *columns)
 
 
 def average_odds(spark: SparkSession, data_dir: str) -> DataFrame:

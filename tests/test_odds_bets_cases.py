@@ -14,7 +14,7 @@ BOOKS = [odds.Bookmaker("B365", 1, "odds_b365_h", "odds_b365_d", "odds_b365_a"),
 
 def _summary(spark, rows):
     df = spark.createDataFrame(rows, "match_id long, " + ", ".join(f"{c} string" for c in ODDS_COLS))
-    return {r["match_id"]: r for r in odds.with_quotes(df, BOOKS).select("match_id", *odds.odds_summary_columns()).collect()}
+    return {r["match_id"]: r for r in odds.with_odds_summary(df, BOOKS).collect()}
 
 
 def test_average_and_best_prices(spark):
