@@ -20,6 +20,7 @@ How the window is computed without a self-join and without one task per team:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,7 +121,7 @@ def _halos(games: DataFrame, probe_segments: DataFrame) -> DataFrame:
     )
 
 
-def _frame_aggregates(frame: Window, prefix: str) -> list[Column]:
+def _frame_aggregates(frame: Window, with_ids: bool) -> list[Column]:
     game = F.col("match_id").isNotNull() & (F.col("__kind") == 1)
     home = game & F.col("is_home")
     away = game & ~F.col("is_home")
@@ -128,34 +129,52 @@ def _frame_aggregates(frame: Window, prefix: str) -> list[Column]:
     def total(c: Column) -> Column:
         return F.coalesce(F.sum(c).over(frame), F.lit(0)).cast("bigint")
 
-    return [
-        total(F.when(game, 1)).alias(f"{prefix}m"),
-        total(F.when(game & F.col("won"), 1)).alias(f"{prefix}wins"),
-        total(F.when(game & F.col("lost"), 1)).alias(f"{prefix}losses"),
-        total(F.when(home, 1)).alias(f"{prefix}mh"),
-        total(F.when(away, 1)).alias(f"{prefix}ma"),
-        total(F.when(game, F.col("goals_for"))).alias(f"{prefix}gf"),
-        total(F.when(game, F.col("goals_against"))).alias(f"{prefix}ga"),
-        total(F.when(home, F.col("goals_for"))).alias(f"{prefix}hgf"),
-        total(F.when(home, F.col("goals_against"))).alias(f"{prefix}hga"),
-        total(F.when(away, F.col("goals_for"))).alias(f"{prefix}agf"),
-        total(F.when(away, F.col("goals_against"))).alias(f"{prefix}aga"),
-        total(F.when(game & F.col("goals_for").isNull(), 1)).alias(f"{prefix}gf_nulls"),
-        total(F.when(game & F.col("goals_against").isNull(), 1)).alias(f"{prefix}ga_nulls"),
-        F.first(F.when(game, F.struct("season", "div")), ignorenulls=True).over(frame).alias(f"{prefix}oldest"),
+    cols = [
+        total(F.when(game, 1)).alias("m"),
+        total(F.when(game & F.col("won"), 1)).alias("wins"),
+        total(F.when(game & F.col("lost"), 1)).alias("losses"),
+        total(F.when(home, 1)).alias("mh"),
+        total(F.when(away, 1)).alias("ma"),
+        total(F.when(game, F.col("goals_for"))).alias("gf"),
+        total(F.when(game, F.col("goals_against"))).alias("ga"),
+        total(F.when(home, F.col("goals_for"))).alias("hgf"),
+        total(F.when(home, F.col("goals_against"))).alias("hga"),
+        total(F.when(away, F.col("goals_for"))).alias("agf"),
+        total(F.when(away, F.col("goals_against"))).alias("aga"),
+        total(F.when(game & F.col("goals_for").isNull(), 1)).alias("gf_nulls"),
+        total(F.when(game & F.col("goals_against").isNull(), 1)).alias("ga_nulls"),
+        F.first(F.when(game, F.struct("season", "div")), ignorenulls=True).over(frame).alias("oldest"),
         F.last(F.when(game, F.struct("season", "div", "match_id", "date", "red_cards")), ignorenulls=True)
-        .over(frame).alias(f"{prefix}newest"),
-        F.collect_list(F.when(game, F.col("match_id"))).over(frame).alias(f"{prefix}ids"),
+        .over(frame).alias("newest"),
     ]
+    if with_ids:
+        cols.append(F.collect_list(F.when(game, F.col("match_id"))).over(frame).alias("ids"))
+    return cols
+
+
+def _lcm(a: int, b: int) -> int:
+    return a * b // math.gcd(a, b)
+
+
+# Scopes are laid side by side on one ordering key; this gap keeps their frames apart.
+_SCOPE_GAP = 1 << 40
 
 
 def window_stats(appearances: DataFrame, probes: DataFrame,
-                 segment: Callable[[Column], Column] = yearly_segment) -> DataFrame:
+                 segment: Callable[[Column], Column] = yearly_segment, with_ids: bool = False) -> DataFrame:
     """Raw window statistics for every probe and scope, before validity rules.
 
-    Output: team, date, scope, m (games), wins, losses, mh, ma (home and away games), goal sums
-    overall and per venue, null-goal counts, the oldest and newest game of the window and the
-    window's match ids oldest first.  Probes whose window is empty still get a row (m = 0).
+    Output: team, seg, date, scope, m (games), wins, losses, mh, ma (home and away games), goal
+    sums overall and per venue, null-goal counts, the oldest and newest game of the window and,
+    with ``with_ids``, the window's match ids oldest first.  Probes whose window is empty still
+    get a row (m = 0).
+
+    All three scopes share one window partitioned by (team, segment).  Within it the scopes are
+    ordered one after another and each row gets the key ``scope * gap + g * (L / n)``, where g
+    counts the scope's games so far and L is the least common multiple of the window sizes: one
+    range frame ``[key - L + 1, key]`` then holds exactly the last n games of every scope.  The
+    output stays partitioned by (team, segment), so folding the scopes per (team, date) needs no
+    further shuffle.
     """
     games = _scoped_games(appearances, segment)
     probe_rows = (
@@ -169,22 +188,17 @@ def window_stats(appearances: DataFrame, probes: DataFrame,
         .unionByName(halo.withColumn("__kind", F.lit(1)))
         .unionByName(probe_rows.withColumn("__kind", F.lit(0)), allowMissingColumns=True)
     )
-    part = Window.partitionBy("team", "scope", "seg")
-    running = part.orderBy("date", "__kind", "match_id").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = timeline.withColumn("__g", F.sum("__kind").over(running))
-    by_g = part.orderBy("__g")
-    wide = numbered.select(
-        "team", "date", "scope", "__kind",
-        *_frame_aggregates(by_g.rangeBetween(-(OVERALL_GAMES - 1), 0), "o_"),
-        *_frame_aggregates(by_g.rangeBetween(-(VENUE_GAMES - 1), 0), "v_"),
-    ).where(F.col("__kind") == 0)
-    names = ["m", "wins", "losses", "mh", "ma", "gf", "ga", "hgf", "hga", "agf", "aga",
-             "gf_nulls", "ga_nulls", "oldest", "newest", "ids"]
-    is_all = F.col("scope") == "all"
-    return wide.select(
-        "team", "date", "scope",
-        *[F.when(is_all, F.col(f"o_{n}")).otherwise(F.col(f"v_{n}")).alias(n) for n in names],
-    )
+    span = _lcm(OVERALL_GAMES, VENUE_GAMES)
+    scope_index = F.when(F.col("scope") == "all", 0).when(F.col("scope") == "home", 1).otherwise(2)
+    scale = F.when(F.col("scope") == "all", F.lit(span // OVERALL_GAMES)).otherwise(F.lit(span // VENUE_GAMES))
+    part = Window.partitionBy("team", "seg")
+    running = part.orderBy(scope_index, "date", "__kind", "match_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = timeline.withColumn("__g", F.sum("__kind").over(running)).withColumn(
+        "__key", scope_index.cast("bigint") * F.lit(_SCOPE_GAP) + F.col("__g") * scale)
+    frame = part.orderBy("__key").rangeBetween(-(span - 1), 0)
+    return numbered.select(
+        "team", "seg", "date", "scope", "__kind", *_frame_aggregates(frame, with_ids),
+    ).where(F.col("__kind") == 0).drop("__kind")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -311,13 +325,13 @@ def form_profile(stats: DataFrame) -> DataFrame:
         F.col("newest.match_id").alias("match_id"), F.col("newest.red_cards").alias("red_cards"),
         F.when(F.col("newest.red_cards").isNotNull(), F.datediff(F.col("date"), F.col("newest.date")))
         .cast("int").alias("rest_days")))
-    per_scope = stats.select("team", "date", "scope", F.struct(*cols).alias("v"), last.alias("last"))
-    folded = per_scope.groupBy("team", "date").agg(
+    per_scope = stats.select("team", "seg", "date", "scope", F.struct(*cols).alias("v"), last.alias("last"))
+    folded = per_scope.groupBy("team", "seg", "date").agg(
         *[F.max(F.when(F.col("scope") == s, F.col(f"v.{s}"))).alias(s) for s in SCOPES],
         F.max(F.when(F.col("scope") == "all", F.col("last"))).alias("last"),
     )
     return folded.select(
-        "team", "date",
+        "team", "seg", "date",
         *[F.col(f"{s}.{k}").alias(f"{s}_{k}") for s in SCOPES for k in PROFILE_STATS],
         F.col("last.match_id").alias("last_match_id"),
         F.col("last.red_cards").alias("last_red_cards"), F.col("last.rest_days").alias("rest_days"),

@@ -162,3 +162,84 @@ ENCODE_OUTCOME_SQL = """
 SELECT match_id, full_time_result,
        CAST(CASE full_time_result WHEN 'A' THEN 0 WHEN 'D' THEN 1 WHEN 'H' THEN 2 END AS INTEGER) AS label
 FROM match_rows"""
+
+# Window aggregates per (team, date, scope) from the naive ranked window.
+WINDOW_AGG_CTE = APPEARANCES_CTE + """,
+agg AS (
+  SELECT team, date, scope, count(*) AS m,
+         count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE lost) AS losses,
+         count(*) FILTER (WHERE is_home) AS mh, count(*) FILTER (WHERE NOT is_home) AS ma,
+         sum(gf) AS gf, sum(ga) AS ga, count(gf) AS gf_n, count(ga) AS ga_n,
+         sum(gf) FILTER (WHERE is_home) AS hgf, sum(ga) FILTER (WHERE is_home) AS hga,
+         sum(gf) FILTER (WHERE NOT is_home) AS agf, sum(ga) FILTER (WHERE NOT is_home) AS aga,
+         max_by(season, (gd, match_id)) AS new_season, min_by(season, (gd, match_id)) AS old_season,
+         max_by(div, (gd, match_id)) AS new_div, min_by(div, (gd, match_id)) AS old_div
+  FROM win GROUP BY team, date, scope
+),
+tiers AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(substr(new_div, 2, 1), '[0-9]') THEN CAST(substr(new_div, 2, 1) AS INTEGER)
+         WHEN substr(new_div, 2, 1) = 'C' THEN 5 END AS new_tier,
+    CASE WHEN regexp_full_match(substr(old_div, 2, 1), '[0-9]') THEN CAST(substr(old_div, 2, 1) AS INTEGER)
+         WHEN substr(old_div, 2, 1) = 'C' THEN 5 END AS old_tier
+  FROM agg
+),
+vals AS (
+  SELECT team, date, scope, m, mh, ma,
+    CAST(CASE WHEN new_season <> old_season THEN 1 ELSE 0 END AS INTEGER) AS season_span,
+    CAST(CASE WHEN new_div = old_div THEN 0 WHEN new_tier IS NULL OR old_tier IS NULL THEN NULL
+              WHEN new_tier < old_tier THEN 1 ELSE -1 END AS INTEGER) AS league_change,
+    CASE WHEN scope = 'all' THEN ((200 * wins + m) // (2 * m)) / 100.0 ELSE wins / m END AS win_rate,
+    CASE WHEN scope = 'all' THEN ((200 * losses + m) // (2 * m)) / 100.0 ELSE losses / m END AS loss_rate,
+    CASE WHEN gf_n < m THEN NULL
+         WHEN scope <> 'all' THEN ((200 * gf + m) // (2 * m)) / 100.0
+         ELSE ((2 * (((200 * coalesce(hgf, 0) + mh) // (2 * mh)) * mh + ((200 * coalesce(agf, 0) + ma) // (2 * ma)) * ma) + m)
+               // (2 * m)) / 100.0 END AS goals_scored,
+    CASE WHEN ga_n < m THEN NULL
+         WHEN scope <> 'all' THEN ((200 * ga + m) // (2 * m)) / 100.0
+         ELSE ((2 * (((200 * coalesce(hga, 0) + mh) // (2 * mh)) * mh + ((200 * coalesce(aga, 0) + ma) // (2 * ma)) * ma) + m)
+               // (2 * m)) / 100.0 END AS goals_conceded
+  FROM tiers WHERE m >= 3
+)"""
+
+SEASON_SPAN_SQL = "WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, scope, season_span FROM vals"
+
+LEAGUE_CHANGE_SQL = "WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, scope, league_change FROM vals"
+
+VENUE_FORM_SQL = ("WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, scope, win_rate, loss_rate, goals_scored, "
+                  "goals_conceded FROM vals WHERE scope <> 'all'")
+
+OVERALL_FORM_SQL = ("WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, win_rate, loss_rate, goals_scored, goals_conceded, "
+                    "CAST(mh AS INTEGER) AS home_games, CAST(ma AS INTEGER) AS away_games "
+                    "FROM vals WHERE scope = 'all' AND mh >= 1 AND ma >= 1")
+
+FORM_PROFILE_SQL = "WITH " + WINDOW_AGG_CTE + """,
+valid AS (SELECT * FROM vals WHERE scope <> 'all' OR (mh >= 1 AND ma >= 1))
+SELECT p.team, p.d AS date,
+  a.season_span, a.league_change, a.win_rate, a.loss_rate, a.goals_scored, a.goals_conceded,
+  h.season_span, h.league_change, h.win_rate, h.loss_rate, h.goals_scored, h.goals_conceded,
+  w.season_span, w.league_change, w.win_rate, w.loss_rate, w.goals_scored, w.goals_conceded
+FROM probes p
+LEFT JOIN valid a ON a.team = p.team AND a.date = p.d AND a.scope = 'all'
+LEFT JOIN valid h ON h.team = p.team AND h.date = p.d AND h.scope = 'home'
+LEFT JOIN valid w ON w.team = p.team AND w.date = p.d AND w.scope = 'away'"""
+
+LAST_GAME_CTE = APPEARANCES_CTE + """,
+last_game AS (
+  SELECT p.team, p.d AS date, a.match_id AS last_match_id, a.reds AS red_cards, a.d AS last_date
+  FROM probes p JOIN apps a ON a.team = p.team AND a.d < p.d
+  QUALIFY row_number() OVER (PARTITION BY p.team, p.d ORDER BY a.d DESC, a.match_id DESC) = 1
+)"""
+
+LAST_MATCH_RED_CARDS_SQL = "WITH " + LAST_GAME_CTE + "\nSELECT team, date, last_match_id, red_cards FROM last_game"
+
+REST_DAYS_SQL = ("WITH " + LAST_GAME_CTE + "\nSELECT team, date, CAST(CASE WHEN red_cards IS NOT NULL "
+                 "THEN date_diff('day', last_date, date) END AS INTEGER) AS rest_days FROM last_game")
+
+TEAM_APPEARANCES_SQL = "WITH " + TYPED + """
+SELECT match_id, match_date AS date, season, div, home_team AS team, away_team AS opponent, TRUE AS is_home,
+       home_goals AS goals_for, away_goals AS goals_against,
+       full_time_result = 'H' AS won, full_time_result = 'A' AS lost, home_reds AS red_cards FROM typed
+UNION ALL
+SELECT match_id, match_date, season, div, away_team, home_team, FALSE, away_goals, home_goals,
+       full_time_result = 'A', full_time_result = 'H', away_reds FROM typed"""

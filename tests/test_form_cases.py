@@ -71,7 +71,7 @@ def test_same_day_games_are_not_history(spark):
     games = [(i, D(2024, 5, 1), "23_24", "E1", "Wren", f"Q{i}", 1, 0, "H", 0, 0) for i in range(4)]
     games.append((9, D(2024, 5, 2), "23_24", "E1", "Wren", "Q9", 1, 0, "H", 0, 0))
     apps = form.team_appearances(spark.createDataFrame(games, SCHEMA))
-    stats = form.window_stats(apps, form.history_probes(apps))
+    stats = form.window_stats(apps, form.history_probes(apps), with_ids=True)
     rows = {(r["team"], r["date"], r["scope"]): r["games"] for r in form.recent_games(stats).collect()}
     assert ("Wren", D(2024, 5, 1), "all") not in rows
     assert rows[("Wren", D(2024, 5, 2), "all")] == 4
@@ -90,6 +90,6 @@ def test_segments_do_not_change_windows(spark):
     probes = form.history_probes(apps)
     from pyspark.sql import functions as F
 
-    yearly = form.recent_games(form.window_stats(apps, probes)).collect()
-    single = form.recent_games(form.window_stats(apps, probes, segment=lambda d: F.lit(0))).collect()
+    yearly = form.recent_games(form.window_stats(apps, probes, with_ids=True)).collect()
+    single = form.recent_games(form.window_stats(apps, probes, segment=lambda d: F.lit(0), with_ids=True)).collect()
     assert sorted(map(tuple, yearly)) == sorted(map(tuple, single))
