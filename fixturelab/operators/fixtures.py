@@ -18,7 +18,7 @@ def fixtures_in_divisions(fixtures: DataFrame, divisions: DataFrame, countries:
     if not countries:
         return fixtures.limit(0)
     chosen = divisions.where(F.col("country").isin(list(countries))).select("div").distinct()
-    return fixtures.join(chosen, "div", "left_semi")
+    return fixtures.join(chosen, "div", "left_semi").select(*fixtures.columns)
 
 
 def upcoming_fixtures(fixtures: DataFrame, as_of: dt.date | str) -> DataFrame:

@@ -243,3 +243,175 @@ SELECT match_id, match_date AS date, season, div, home_team AS team, away_team A
 UNION ALL
 SELECT match_id, match_date, season, div, away_team, home_team, FALSE, away_goals, home_goals,
        full_time_result = 'A', full_time_result = 'H', away_reds FROM typed"""
+
+# Latest usable score per (match, version) joined to the match's result and best odds.
+PICKS_CTE = TYPED + ", " + ODDS_LONG_CTE + r""",
+latest AS (
+  SELECT * FROM model_scores
+  QUALIFY row_number() OVER (PARTITION BY match_id, model_version ORDER BY scored_at DESC, score_id DESC) = 1
+),
+scored AS (
+  SELECT l.model_version, l.match_id, l.p_home, l.p_draw, l.p_away, t.full_time_result, t.match_date,
+         t.home_team, t.away_team, t.div, t.season, s.*  EXCLUDE (match_id)
+  FROM latest l
+  JOIN (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY match_id) = 1) t USING (match_id)
+  JOIN summary s USING (match_id)
+  WHERE l.p_home IS NOT NULL AND l.p_draw IS NOT NULL AND l.p_away IS NOT NULL
+),
+picked AS (
+  SELECT *,
+    CASE WHEN p_away >= p_draw AND p_away >= p_home THEN 'A' WHEN p_draw >= p_home THEN 'D' ELSE 'H' END AS pick
+  FROM scored
+),
+priced AS (
+  SELECT *,
+    CASE pick WHEN 'H' THEN p_home WHEN 'D' THEN p_draw ELSE p_away END AS probability,
+    CASE pick WHEN 'H' THEN MAX_BETH WHEN 'D' THEN MAX_BETD ELSE MAX_BETA END AS price,
+    CASE pick WHEN 'H' THEN MAX_BETH_COMP WHEN 'D' THEN MAX_BETD_COMP ELSE MAX_BETA_COMP END AS comp
+  FROM picked
+),
+ev AS (SELECT *, round(probability * price - 1, 9) AS ev FROM priced),
+bets AS (
+  SELECT *, CASE WHEN pick = full_time_result THEN price - 1 ELSE -1.0 END AS profit
+  FROM ev WHERE full_time_result IS NOT NULL AND price IS NOT NULL
+)"""
+
+EXPECTED_VALUE_SQL = "WITH " + PICKS_CTE + "\nSELECT model_version, match_id, pick, probability, price, ev FROM ev"
+
+BET_PROFIT_SQL = ("WITH " + PICKS_CTE + "\nSELECT model_version, match_id, pick, full_time_result, price, ev, profit "
+                  "FROM bets")
+
+VALUE_BETS_SQL = ("WITH " + PICKS_CTE + "\nSELECT model_version, match_id, pick, full_time_result, price, ev, profit "
+                  "FROM bets WHERE ev >= 0")
+
+TOP_EV_BETS_SQL = "WITH " + PICKS_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY ev DESC) AS rn FROM bets),
+cuts AS (SELECT model_version, coalesce(min(ev) FILTER (WHERE rn = 10), min(ev)) AS cut FROM ranked GROUP BY 1)
+SELECT b.model_version, b.match_id, b.pick, b.full_time_result, b.price, b.ev, b.profit
+FROM bets b JOIN cuts c USING (model_version) WHERE b.ev >= c.cut"""
+
+BACKTEST_SUMMARY_SQL = "WITH " + PICKS_CTE + """
+SELECT v.model_version, CAST(count(b.profit) AS BIGINT) AS bets,
+       CAST(avg(CAST(b.profit AS DECIMAL(38,12))) AS DOUBLE) AS mean_profit,
+       coalesce(CAST(sum(CAST(b.profit AS DECIMAL(38,12))) AS DOUBLE), 0.0) AS total_profit
+FROM (SELECT DISTINCT model_version FROM ev) v LEFT JOIN bets b USING (model_version)
+GROUP BY v.model_version"""
+
+BACKTEST_REPORT_SQL = "WITH " + PICKS_CTE + """,
+strategies AS (SELECT DISTINCT model_version, s.strategy FROM bets, (VALUES ('all'), ('ev_0.05')) s(strategy))
+SELECT s.model_version, s.strategy, CAST(count(b.profit) AS BIGINT) AS bets,
+       CAST(avg(CAST(b.profit AS DECIMAL(38,12))) AS DOUBLE) AS mean_profit,
+       coalesce(CAST(sum(CAST(b.profit AS DECIMAL(38,12))) * 10 AS DOUBLE), 0.0) AS total_profit
+FROM strategies s LEFT JOIN bets b
+  ON b.model_version = s.model_version AND (s.strategy = 'all' OR b.ev >= 0.05)
+GROUP BY s.model_version, s.strategy"""
+
+BACKTEST_BREAKDOWN_SQL = "WITH " + PICKS_CTE + """
+SELECT model_version, div, season, CAST(count(*) AS BIGINT) AS matches, CAST(count(*) AS BIGINT) AS bets,
+       CAST(count(*) FILTER (WHERE pick = full_time_result) AS BIGINT) AS wins,
+       CAST(avg(CAST(profit AS DECIMAL(38,12))) AS DOUBLE) AS mean_profit,
+       CAST(sum(CAST(profit AS DECIMAL(38,12))) AS DOUBLE) AS total_profit,
+       CAST(avg(CAST(ev AS DECIMAL(38,12))) AS DOUBLE) AS mean_ev
+FROM bets GROUP BY model_version, div, season"""
+
+BOOKMAKER_NAMES_CTE = r"""
+names AS (
+  SELECT split_part(line, ' = ', 1) AS col,
+         regexp_extract(substr(line, strpos(line, ' = ') + 3), '^(.*) home win odds$', 1) AS nm
+  FROM odds_dictionary WHERE contains(line, ' = ') AND ends_with(line, ' home win odds')
+),
+book_names AS (
+  SELECT p.bookmaker AS code, coalesce(max(n.nm), p.bookmaker) AS name
+  FROM priority p LEFT JOIN names n ON n.col = p.hcol GROUP BY p.bookmaker
+)"""
+
+PICK_BEST_PRICE_SQL = "WITH " + PICKS_CTE + ", " + BOOKMAKER_NAMES_CTE + """
+SELECT e.model_version, e.match_id, e.pick, e.price,
+       CASE WHEN e.price IS NOT NULL THEN upper(regexp_extract(e.comp, '^odds_(.*)_[^_]*$', 1)) END AS bookmaker_code,
+       CASE WHEN e.price IS NOT NULL THEN coalesce(bn.name, upper(regexp_extract(e.comp, '^odds_(.*)_[^_]*$', 1))) END
+         AS bookmaker_name
+FROM ev e LEFT JOIN book_names bn ON bn.code = upper(regexp_extract(e.comp, '^odds_(.*)_[^_]*$', 1))"""
+
+DECODE_LABELS_SQL = "WITH " + ODDS_LONG_CTE + ", " + BOOKMAKER_NAMES_CTE + """,
+codes AS (SELECT div AS code FROM match_rows UNION SELECT div FROM fixture_rows)
+SELECT 'result' AS kind, code, name FROM (VALUES ('H', 'Home Win'), ('D', 'Draw'), ('A', 'Away Win')) r(code, name)
+UNION ALL
+SELECT 'division', c.code, coalesce(d.div_name, c.code) FROM codes c LEFT JOIN divisions d ON d.div = c.code
+UNION ALL
+SELECT 'bookmaker', code, name FROM book_names"""
+
+CLASSIFICATION_REPORT_SQL = "WITH " + PICKS_CTE + """,
+rows AS (SELECT model_version, full_time_result AS actual, pick AS predicted FROM ev WHERE full_time_result IS NOT NULL),
+labels AS (SELECT * FROM (VALUES ('A'), ('D'), ('H')) l(label)),
+per AS (
+  SELECT r.model_version, l.label,
+         count(*) FILTER (WHERE r.actual = l.label AND r.predicted = l.label) AS tp,
+         count(*) FILTER (WHERE r.predicted = l.label) AS pred,
+         count(*) FILTER (WHERE r.actual = l.label) AS support,
+         count(*) AS total
+  FROM rows r, labels l GROUP BY r.model_version, l.label
+),
+m AS (
+  SELECT *, CASE WHEN pred > 0 THEN tp / pred ELSE 0.0 END AS precision,
+            CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall FROM per
+),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM m)
+SELECT model_version, label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL
+SELECT model_version, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM f GROUP BY 1
+UNION ALL
+SELECT model_version, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f GROUP BY 1
+UNION ALL
+SELECT model_version, 'accuracy', NULL, NULL, sum(tp) / max(total), CAST(max(total) AS BIGINT) FROM f GROUP BY 1"""
+
+FIXTURE_ODDS_UPSERT_SQL = """
+SELECT * FROM fixture_rows
+QUALIFY row_number() OVER (PARTITION BY div, match_date, home_team, away_team ORDER BY listed_at DESC, fixture_id DESC) = 1"""
+
+FIXTURES_IN_DIVISIONS_SQL = """
+SELECT * FROM fixture_rows WHERE div IN (SELECT div FROM divisions WHERE country IN ('Eastmarch'))"""
+
+UPCOMING_FIXTURES_SQL = r"""
+WITH f AS (
+  SELECT *,
+    CASE WHEN regexp_matches(match_date, '^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})$') THEN
+      try_cast(
+        lpad(CAST(CASE WHEN length(split_part(match_date, '/', 3)) = 4
+                       THEN CAST(split_part(match_date, '/', 3) AS INTEGER)
+                       WHEN CAST(split_part(match_date, '/', 3) AS INTEGER) >= 69
+                       THEN 1900 + CAST(split_part(match_date, '/', 3) AS INTEGER)
+                       ELSE 2000 + CAST(split_part(match_date, '/', 3) AS INTEGER) END AS VARCHAR), 4, '0')
+        || '-' || lpad(split_part(match_date, '/', 2), 2, '0')
+        || '-' || lpad(split_part(match_date, '/', 1), 2, '0') AS DATE)
+    END AS date
+  FROM fixture_rows
+)
+SELECT * FROM f WHERE date >= DATE '2026-01-05'"""
+
+TEAM_LOCATIONS_CTE = """
+teams AS (SELECT home_team AS team FROM match_rows UNION SELECT away_team FROM match_rows),
+located AS (
+  SELECT t.team, tp.place, p.lat, p.lon
+  FROM teams t LEFT JOIN team_places tp ON tp.team = t.team LEFT JOIN places p ON p.place = tp.place
+)"""
+
+TEAM_LOCATIONS_SQL = "WITH " + TEAM_LOCATIONS_CTE + "\nSELECT team, place, lat, lon FROM located"
+
+TRAVEL_DISTANCE_SQL = "WITH " + TEAM_LOCATIONS_CTE + """,
+pairs AS (SELECT DISTINCT home_team, away_team FROM match_rows)
+SELECT p.home_team, p.away_team,
+  2 * 6371.009 * atan2(
+    sqrt(pow(sin(radians(a.lat - h.lat) / 2), 2) + cos(radians(h.lat)) * cos(radians(a.lat)) * pow(sin(radians(a.lon - h.lon) / 2), 2)),
+    sqrt(1 - (pow(sin(radians(a.lat - h.lat) / 2), 2) + cos(radians(h.lat)) * cos(radians(a.lat)) * pow(sin(radians(a.lon - h.lon) / 2), 2)))
+  ) AS km
+FROM pairs p LEFT JOIN located h ON h.team = p.home_team LEFT JOIN located a ON a.team = p.away_team"""
+
+EMPTY_COLUMNS_PER_FILE_SQL = """
+WITH wide AS (
+  SELECT source_file, COLUMNS(lambda c: c NOT IN ('match_id', 'source_file', 'div', 'div_name', 'season',
+                               'ingested_at'))::VARCHAR IS NOT NULL
+  FROM match_rows
+),
+long AS (UNPIVOT wide ON COLUMNS(* EXCLUDE (source_file)) INTO NAME column_name VALUE filled)
+SELECT source_file, column_name FROM long GROUP BY source_file, column_name HAVING NOT bool_or(filled)"""
