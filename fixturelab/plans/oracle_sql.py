@@ -415,3 +415,19 @@ WITH wide AS (
 ),
 long AS (UNPIVOT wide ON COLUMNS(* EXCLUDE (source_file)) INTO NAME column_name VALUE filled)
 SELECT source_file, column_name FROM long GROUP BY source_file, column_name HAVING NOT bool_or(filled)"""
+
+STREAM_TEAM_FORM_SQL = "WITH " + APPEARANCES_CTE + """,
+top AS (SELECT * FROM apps QUALIFY row_number() OVER (PARTITION BY team ORDER BY d DESC, match_id DESC) <= 20),
+agg AS (
+  SELECT team, count(*) AS games, count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE lost) AS losses,
+         CASE WHEN count(gf) = count(*) THEN sum(gf) END AS goals_for,
+         CASE WHEN count(ga) = count(*) THEN sum(ga) END AS goals_against, max(d) AS last_date
+  FROM top GROUP BY team
+)
+SELECT team, CAST(games AS INTEGER) AS games, CAST(wins AS INTEGER) AS wins, CAST(losses AS INTEGER) AS losses,
+       ((200 * wins + games) // (2 * games)) / 100.0 AS win_rate,
+       ((200 * losses + games) // (2 * games)) / 100.0 AS loss_rate,
+       CAST(goals_for AS BIGINT) AS goals_for, CAST(goals_against AS BIGINT) AS goals_against, last_date
+FROM agg"""
+
+STREAM_FIXTURE_UPSERT_SQL = FIXTURE_ODDS_UPSERT_SQL
