@@ -16,12 +16,12 @@ def parse_day_first_date(text: Column) -> Column:
     """Parse ``d/m/yy`` or ``d/m/yyyy`` into a date; anything else, or an impossible day, is null.
 
     Two-digit years 69-99 mean 1969-1999 and 00-68 mean 2000-2068.  The expression stays inside
-    whole-stage code generation: a regular expression picks the parts and ``try_to_date`` rejects
-    impossible calendar days such as 31/02.
+    whole-stage code generation: one regular expression checks the shape, ``split_part`` takes the
+    parts and ``try_to_date`` rejects impossible calendar days such as 31/02.
     """
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_FIRST_PATTERN, 2)
-    year_text = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
+    day = F.split_part(text, F.lit("/"), F.lit(1))
+    month = F.split_part(text, F.lit("/"), F.lit(2))
+    year_text = F.split_part(text, F.lit("/"), F.lit(3))
     short_year = year_text.cast("int")
     year = (
         F.when(F.length(year_text) == 4, year_text.cast("int"))

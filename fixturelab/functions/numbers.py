@@ -13,17 +13,17 @@ PRICE_DECIMAL = "decimal(20,10)"
 
 
 def is_decimal_text(text: Column) -> Column:
-    """True when ``text`` is a plain decimal number, false for other text, null for null."""
-    return text.rlike(DECIMAL_TEXT_PATTERN)
+    """True when ``text`` is a plain decimal number (digits with at most one '.', at least one
+    digit), false for other text, null for null.  Same test as ``DECIMAL_TEXT_PATTERN`` without a
+    regular expression: removing the digits must leave nothing or a single '.'."""
+    rest = F.translate(text, "0123456789", "")
+    return (rest == "") & (text != "") | (rest == ".") & (text != ".")
 
 
 def whole_number(text: Column) -> Column:
     """Convert count text to a nullable bigint: '2' and '2.0' give 2; '1.5', 'x' and '' give null."""
-    integer_part = F.regexp_extract(text, r"^([0-9]*)", 1)
-    fraction = F.regexp_extract(text, r"\.([0-9]*)$", 1)
-    whole = is_decimal_text(text) & (F.regexp_replace(fraction, "0", "") == "")
-    value = F.when(integer_part == "", F.lit(0).cast("bigint")).otherwise(integer_part.try_cast("bigint"))
-    return F.when(whole, value)
+    value = F.when(is_decimal_text(text), text.try_cast("decimal(38,10)"))
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
 
 
 def price(text: Column) -> Column:

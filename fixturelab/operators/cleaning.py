@@ -112,3 +112,15 @@ def empty_columns_per_file(matches: DataFrame, group_col: str = "source_file",
         .where(F.col("filled") == 0)
         .select(F.col(group_col).alias("source_file"), "column_name")
     )
+
+
+def drop_blank_rows(df: DataFrame, data_columns: list[str] | None = None) -> DataFrame:
+    """Drop rows whose data columns are all null (before provenance columns are added)."""
+    return df.na.drop(how="all", subset=data_columns or df.columns)
+
+
+def drop_empty_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Drop columns that are null in every row.  One aggregate counts every column at once and
+    only that single row of counts reaches the driver."""
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
+    return df.select(*[c for c in df.columns if counts[c] > 0 or c in keep])

@@ -96,3 +96,22 @@ def partitioned_sink(spark: SparkSession, data_dir: str, out_path: str | None =
     path = out_path or shared_dir(spark, "matches-by-country")
     sinks.write_partitioned(with_country, path)
     return sinks.read_partitioned(spark, path, with_country)
+
+
+def csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Export clean matches as headed CSV without an index and return what reads back."""
+    raw = read_table(spark, data_dir, "match_rows")
+    clean = cleaning.clean_matches(raw, result_bookmakers(spark, data_dir), ordered=False)
+    path = out_path or shared_dir(spark, "clean-matches-csv")
+    sinks.write_csv(clean, path)
+    return sinks.read_csv(spark, path, clean.schema)
+
+
+def feature_table_load(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Export the feature table as headed CSV and reload it with ``date`` typed as a date."""
+    from fixturelab.plans.features import training_table
+
+    table = training_table(spark, data_dir)
+    path = out_path or shared_dir(spark, "feature-table-csv")
+    sinks.write_csv(table, path)
+    return sinks.read_csv(spark, path, table.schema)

@@ -37,3 +37,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a run table to Parquet and return it read back (cuts the lineage at a shared folder)."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a headed CSV export with an explicit schema (dates and numbers typed, no inference)."""
+    return spark.read.option("header", True).schema(schema).csv(path)

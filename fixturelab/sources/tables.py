@@ -10,6 +10,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored table; selecting ``columns`` here keeps the Parquet scan to those columns."""
+    """Read a stored table; selecting ``columns`` here keeps the Parquet scan to those columns.
+
+    A table stored as very few large row groups scans in very few tasks, which would leave the
+    per-row parsing that follows on one core.  When the scan has fewer partitions than the
+    session's default parallelism it is spread round-robin across that many; a table already
+    split into many files or row groups is left as it is.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df

@@ -108,3 +108,20 @@ def test_one_hot_unseen_division_is_all_zero(spark):
     enc = OneHotEncoder(inputCols=["i"], outputCols=["v"], dropLast=True).fit(idx.transform(rows))
     got = [r[0] for r in enc.transform(idx.transform(rows)).select(vector_to_array("v")).collect()]
     assert got == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
+
+
+def test_csv_export_round_trip(spark, tmp_path):
+    from fixturelab.operators import cleaning
+    from fixturelab.sources import sinks
+
+    # Made-up typed rows with nulls and a repeated row.
+    df = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 2), "A, B", None, 1.5), (1, dt.date(2024, 1, 2), "A, B", None, 1.5),
+         (2, None, None, 3, None)], "match_id long, date date, team string, goals long, price double")
+    sinks.write_csv(df, str(tmp_path / "out"))
+    back = sinks.read_csv(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    kept = cleaning.drop_empty_columns(spark.createDataFrame([(1, None), (2, None)], "a long, b string"))
+    assert kept.columns == ["a"]
+    rows = cleaning.drop_blank_rows(spark.createDataFrame([(1, None), (None, None)], "a long, b string"))
+    assert rows.count() == 1
