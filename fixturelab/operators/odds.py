@@ -157,41 +157,59 @@ def _best(quotes: Column, field: str, col_field: str) -> Column:
         q[field].alias("p"), (-q["priority"]).alias("np"), q[col_field].alias("c"))))
 
 
+# Prices are averaged exactly in integer millionths (decimal odds carry at most three decimals).
+PRICE_UNITS = 1_000_000
+
+
 def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
     """Add AVG_BETH/D/A (half-up means to 2 decimals), MAX_BETH/D/A and MAX_BET*_COMP.
 
     A bookmaker's triple counts when its home price is a number and neither other price is
     non-numeric text; missing draw or away prices are skipped per outcome.  Equal best prices go
-    to the bookmaker with the smaller priority.  Everything is plain column arithmetic across
-    the bookmaker columns, so the projection stays inside whole-stage code generation; prices
-    are parsed in a first projection so each regular expression runs once per value.
+    to the bookmaker with the smaller priority.
+
+    Three narrow projections keep the work linear in the number of bookmakers and inside
+    whole-stage code generation: parse each price once (as a double and as exact integer
+    millionths), then take counts, integer sums and maxima, then name the first column (in
+    priority order) that offered each maximum.
     """
     if not bookmakers:
         return df.select("*", *[F.lit(None).cast("double").alias(f"AVG_BET{o}") for o in OUTCOMES],
                          *[F.lit(None).cast("double").alias(f"MAX_BET{o}") for o in OUTCOMES],
                          *[F.lit(None).cast("string").alias(f"MAX_BET{o}_COMP") for o in OUTCOMES])
+    price_columns = {c for b in bookmakers for c in (b.home, b.draw, b.away)}
+    base = [c for c in df.columns if c not in price_columns]
     parsed_cols = []
     for b in bookmakers:
-        h, d, a = F.col(b.home), F.col(b.draw), F.col(b.away)
-        keep = F.coalesce(is_decimal_text(h) & ~_is_text_price(d) & ~_is_text_price(a), F.lit(False))
+        keep = F.coalesce(is_decimal_text(F.col(b.home)) & ~_is_text_price(F.col(b.draw))
+                          & ~_is_text_price(F.col(b.away)), F.lit(False))
         for o in OUTCOMES:
-            c = F.col(b.column(o))
-            parsed_cols.append(F.when(keep, price(c)).alias(f"__p_{b.code}_{o}"))
-            parsed_cols.append(F.when(keep, exact_price(c)).alias(f"__x_{b.code}_{o}"))
-    parsed = df.select("*", *parsed_cols)
-    helpers = [c for c in parsed.columns if c.startswith("__p_") or c.startswith("__x_")]
-    averages, bests, comps = [], [], []
+            parsed_cols.append(F.when(keep, price(F.col(b.column(o)))).alias(f"__p_{b.code}_{o}"))
+    # The raw price text is dropped as soon as it is parsed so that no stage grows past
+    # spark.sql.codegen.maxFields, beyond which whole-stage code generation is switched off.
+    parsed = df.select(*base, *parsed_cols)
+    stats = []
     for o in OUTCOMES:
         prices = [F.col(f"__p_{b.code}_{o}") for b in bookmakers]
-        exact = [F.col(f"__x_{b.code}_{o}") for b in bookmakers]
-        count = sum((F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for x in exact), F.lit(0))
-        total = sum((F.coalesce(x, F.lit(0).cast(SUM_DECIMAL)) for x in exact), F.lit(0).cast(SUM_DECIMAL))
-        averages.append(F.when(count > 0, F.round(total / count, 2).cast("double")).alias(f"AVG_BET{o}"))
-        best = F.greatest(*prices) if len(prices) > 1 else prices[0]
-        bests.append(best.alias(f"MAX_BET{o}"))
-        comps.append(F.coalesce(*[F.when(p == best, F.lit(b.column(o))) for p, b in zip(prices, bookmakers)],
-                                F.lit(None).cast("string")).alias(f"MAX_BET{o}_COMP"))
-    return parsed.select("*", *averages, *bests, *comps).drop(*helpers)
+        # A price with at most six decimals is recovered exactly from its double by rounding.
+        units = [F.round(p * F.lit(float(PRICE_UNITS))).cast("bigint") for p in prices]
+        stats.append(sum((F.when(p.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for p in prices), F.lit(0)).alias(f"__n_{o}"))
+        stats.append(sum((F.coalesce(u, F.lit(0).cast("bigint")) for u in units), F.lit(0).cast("bigint")).alias(f"__s_{o}"))
+        stats.append((F.greatest(*prices) if len(prices) > 1 else prices[0]).alias(f"MAX_BET{o}"))
+    summed = parsed.select("*", *stats)
+    out = []
+    for o in OUTCOMES:
+        n, total = F.col(f"__n_{o}"), F.col(f"__s_{o}")
+        step = PRICE_UNITS // 100
+        hundredths = F.floor((total * 2 + n * step) / (n * (2 * step)))
+        out.append(F.when(n > 0, hundredths / F.lit(100.0)).alias(f"AVG_BET{o}"))
+    for o in OUTCOMES:
+        out.append(F.col(f"MAX_BET{o}"))
+    for o in OUTCOMES:
+        best = F.col(f"MAX_BET{o}")
+        out.append(F.coalesce(*[F.when(F.col(f"__p_{b.code}_{o}") == best, F.lit(b.column(o))) for b in bookmakers],
+                              F.lit(None).cast("string")).alias(f"MAX_BET{o}_COMP"))
+    return summed.select(*base, *out)
 
 
 def match_quotes(matches: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
