@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fixturelab.functions.numbers import exact_price, is_decimal_text, price
+from fixturelab.functions.numbers import is_decimal_text, price
 
 OUTCOMES = ("H", "D", "A")
-SUM_DECIMAL = "decimal(30,10)"
 
 
 @dataclass(frozen=True)
@@ -126,8 +125,6 @@ def quote_array(bookmakers: list[Bookmaker]) -> Column:
     quote_type = T.ArrayType(T.StructType([
         T.StructField("bookmaker", T.StringType()), T.StructField("priority", T.IntegerType()),
         T.StructField("h", T.DoubleType()), T.StructField("d", T.DoubleType()), T.StructField("a", T.DoubleType()),
-        T.StructField("hx", T.DecimalType(20, 10)), T.StructField("dx", T.DecimalType(20, 10)),
-        T.StructField("ax", T.DecimalType(20, 10)),
         T.StructField("hcol", T.StringType()), T.StructField("dcol", T.StringType()), T.StructField("acol", T.StringType()),
     ]))
     if not bookmakers:
@@ -139,24 +136,11 @@ def quote_array(bookmakers: list[Bookmaker]) -> Column:
         quotes.append(F.when(keep, F.struct(
             F.lit(b.code).alias("bookmaker"), F.lit(b.priority).alias("priority"),
             price(h).alias("h"), price(d).alias("d"), price(a).alias("a"),
-            exact_price(h).alias("hx"), exact_price(d).alias("dx"), exact_price(a).alias("ax"),
             F.lit(b.home).alias("hcol"), F.lit(b.draw).alias("dcol"), F.lit(b.away).alias("acol"),
         )))
     return F.filter(F.array(*quotes), lambda q: q.isNotNull()).cast(quote_type)
 
 
-def _mean_half_up(quotes: Column, field: str) -> Column:
-    priced = F.filter(quotes, lambda q: q[field].isNotNull())
-    total = F.aggregate(priced, F.lit(0).cast(SUM_DECIMAL), lambda acc, q: (acc + q[field]).cast(SUM_DECIMAL))
-    return F.when(F.size(priced) > 0, F.round(total / F.size(priced), 2).cast("double"))
-
-
-def _best(quotes: Column, field: str, col_field: str) -> Column:
-    priced = F.filter(quotes, lambda q: q[field].isNotNull())
-    return F.array_max(F.transform(priced, lambda q: F.struct(
-        q[field].alias("p"), (-q["priority"]).alias("np"), q[col_field].alias("c"))))
-
-
 # Prices are averaged exactly in integer millionths (decimal odds carry at most three decimals).
 PRICE_UNITS = 1_000_000
 

@@ -9,6 +9,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Spread scans that come back in fewer partitions than the session's parallelism.
+SPREAD_SMALL_SCANS = True
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stored table; selecting ``columns`` here keeps the Parquet scan to those columns.
 
@@ -21,6 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     if columns:
         df = df.select(*columns)
     parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if SPREAD_SMALL_SCANS and df.rdd.getNumPartitions() < parallelism:
         df = df.repartition(parallelism)
     return df
