@@ -431,3 +431,8 @@ SELECT team, CAST(games AS INTEGER) AS games, CAST(wins AS INTEGER) AS wins, CAS
 FROM agg"""
 
 STREAM_FIXTURE_UPSERT_SQL = FIXTURE_ODDS_UPSERT_SQL
+
+PARTITIONED_SINK_SQL = ("WITH clean AS (" + CLEAN_MATCHES_SQL.replace("WITH ", "WITH ", 1) + ")\n"
+                        "SELECT c.*, d.country FROM clean c LEFT JOIN divisions d USING (div)")
+
+CSV_EXPORT_SQL = CLEAN_MATCHES_SQL

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 MATCH_PARTITIONS = ("country", "div", "season")
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = MATCH_PARTITIONS) -> None:
+def write_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = MATCH_PARTITIONS,
+                      files_per_partition: int = 8) -> None:
     """Write ``df`` laid out by ``partitions``; only the partitions present in ``df`` are replaced.
 
-    Rows are first clustered by the partition columns so that each task writes few files.
+    Rows are clustered by the partition columns plus a hash bucket of the whole row, so each
+    output folder gets at most ``files_per_partition`` files and a very large partition (one
+    division holding a big share of all rows) is still written by several tasks.
     """
-    (df.repartition(*[F.col(c) for c in partitions])
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    (df.repartition(*[F.col(c) for c in partitions], bucket)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
@@ -29,8 +33,9 @@ def read_country(spark: SparkSession, path: str, like: DataFrame, country: str)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV without an index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Headed CSV without an index column; leading and trailing spaces of values are kept."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -41,4 +46,5 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a headed CSV export with an explicit schema (dates and numbers typed, no inference)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))

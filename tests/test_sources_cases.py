@@ -125,3 +125,23 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert kept.columns == ["a"]
     rows = cleaning.drop_blank_rows(spark.createDataFrame([(1, None), (None, None)], "a long, b string"))
     assert rows.count() == 1
+
+
+def test_partitioned_sink_reads_back_and_replaces_only_written_partitions(spark, tmp_path):
+    from fixturelab.plans import sources as source_jobs
+    from fixturelab.sources import sinks
+    from oracle import assert_same_rows, data_dir
+
+    folder = data_dir("sf0.001")
+    path = str(tmp_path / "layout")
+    back = source_jobs.partitioned_sink(spark, folder, out_path=path)
+    rows = back.collect()
+    assert len(rows) == spark.read.parquet(f"{folder}/match_rows.parquet").count()
+    one = back.where((F.col("div") == "E0") & (F.col("season") == "24_25"))
+    changed = one.withColumn("home_team", F.lit("changed"))
+    sinks.write_partitioned(changed, path)
+    again = sinks.read_partitioned(spark, path, back)
+    assert again.count() == len(rows)
+    assert again.where(F.col("home_team") == "changed").count() == one.count()
+    others = [r for r in rows if not (r["div"] == "E0" and r["season"] == "24_25")]
+    assert_same_rows(again.where(~((F.col("div") == "E0") & (F.col("season") == "24_25"))).collect(), others)
