@@ -138,10 +138,11 @@ def test_partitioned_sink_reads_back_and_replaces_only_written_partitions(spark,
     rows = back.collect()
     assert len(rows) == spark.read.parquet(f"{folder}/match_rows.parquet").count()
     one = back.where((F.col("div") == "E0") & (F.col("season") == "24_25"))
-    changed = one.withColumn("home_team", F.lit("changed"))
+    # Materialised first: the layout is rewritten while it is the source of these rows.
+    changed = spark.createDataFrame(one.withColumn("home_team", F.lit("changed")).collect(), back.schema)
     sinks.write_partitioned(changed, path)
     again = sinks.read_partitioned(spark, path, back)
     assert again.count() == len(rows)
-    assert again.where(F.col("home_team") == "changed").count() == one.count()
+    assert again.where(F.col("home_team") == "changed").count() == changed.count() > 0
     others = [r for r in rows if not (r["div"] == "E0" and r["season"] == "24_25")]
     assert_same_rows(again.where(~((F.col("div") == "E0") & (F.col("season") == "24_25"))).collect(), others)
