@@ -21,6 +21,12 @@ def team_locations(teams: DataFrame, team_places: DataFrame, places: DataFrame)
     )
 
 
+def place_coordinates(team_places: DataFrame, places: DataFrame) -> DataFrame:
+    """(team, place, lat, lon) for every aliased team; enough to locate any team by equi-join."""
+    return team_places.select("team", "place").join(places.select("place", "lat", "lon"), "place", "left").select(
+        "team", "place", "lat", "lon")
+
+
 def teams_of(matches: DataFrame) -> DataFrame:
     """Distinct team names on either side of ``matches``, unchanged."""
     return (matches.select(F.col("home_team").alias("team"))

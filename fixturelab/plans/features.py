@@ -13,8 +13,8 @@ from fixturelab.plans.results import typed_results
 from fixturelab.sources.tables import read_table
 
 
-def _locations(spark: SparkSession, data_dir: str, teams: DataFrame) -> DataFrame:
-    return geo.team_locations(teams, read_table(spark, data_dir, "team_places"), read_table(spark, data_dir, "places"))
+def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.place_coordinates(read_table(spark, data_dir, "team_places"), read_table(spark, data_dir, "places"))
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     typed = typed_results(spark, data_dir)
     history = typed.where(F.col("match_date").isNotNull())
-    locations = _locations(spark, data_dir, geo.teams_of(typed))
-    featured = features.match_features(typed, history, locations)
+    featured = features.match_features(typed, history, _locations(spark, data_dir))
     return features.model_table(featured)
 
 
@@ -44,6 +43,5 @@ def prediction_table(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     bookmakers = odds.usable_bookmakers(current, read_table(spark, data_dir, "odds_dictionary"))
     typed = cleaning.typed_matches(current.withColumnRenamed("fixture_id", "match_id"), bookmakers, with_counts=False)
     history = typed_results(spark, data_dir, with_odds=False).where(F.col("match_date").isNotNull())
-    locations = _locations(spark, data_dir, geo.teams_of(typed))
-    featured = features.match_features(typed, history, locations)
+    featured = features.match_features(typed, history, _locations(spark, data_dir))
     return features.model_table(featured, result_col=None).withColumnRenamed("match_id", "fixture_id")

@@ -13,7 +13,8 @@ from fixturelab.sources.tables import read_table
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_rows")
+    """Stored result rows, spread over the session's cores for the per-row parsing."""
+    return read_table(spark, data_dir, "match_rows", spread=True)
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Spread scans that come back in fewer partitions than the session's parallelism.
-SPREAD_SMALL_SCANS = True
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               spread: bool = False) -> DataFrame:
     """Read a stored table; selecting ``columns`` here keeps the Parquet scan to those columns.
 
-    A table stored as very few large row groups scans in very few tasks, which would leave the
-    per-row parsing that follows on one core.  When the scan has fewer partitions than the
-    session's default parallelism it is spread round-robin across that many; a table already
-    split into many files or row groups is left as it is.
+    A table stored as very few large row groups scans in very few tasks, which would leave heavy
+    per-row parsing that follows on one core.  With ``spread``, a scan that has fewer partitions
+    than the session's default parallelism is spread round-robin across that many; a table
+    already split into many files or row groups is left as it is.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
     parallelism = spark.sparkContext.defaultParallelism
-    if SPREAD_SMALL_SCANS and df.rdd.getNumPartitions() < parallelism:
+    if spread and df.rdd.getNumPartitions() < parallelism:
         df = df.repartition(parallelism)
     return df
