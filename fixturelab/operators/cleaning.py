@@ -124,3 +124,8 @@ def drop_empty_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     only that single row of counts reaches the driver."""
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
     return df.select(*[c for c in df.columns if counts[c] > 0 or c in keep])
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select the mapping's source columns in order, renamed; sources the table lacks are skipped."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items() if src in df.columns])
