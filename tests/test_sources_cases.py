@@ -90,7 +90,7 @@ def test_fold_bounds_example():
 
 
 def test_positions_are_global_and_ordered(spark):
-    rows = [(i, dt.date(2024, 1, 1 + (i * 7) % 5)) for i in range(30)]
+    rows = [(i, dt.date(2022, 12, 30) + dt.timedelta(days=400 * ((i * 7) % 5) + i % 3)) for i in range(30)]
     df = spark.createDataFrame(rows, "match_id long, date date").repartition(4)
     got = [(r["date"], r["match_id"], r["position"]) for r in prep.with_positions(df).collect()]
     got.sort(key=lambda x: x[2])
