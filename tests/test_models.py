@@ -83,3 +83,11 @@ def test_candidates_follow_sorted_parameter_names():
 def test_feature_sets_sizes():
     assert [len(prep.FEATURE_SETS[i]) for i in range(1, 8)] == [31, 27, 19, 15, 11, 27, 1]
     assert prep.FEATURE_SETS[7] == ("AT_DT",)
+
+
+def test_standardizer_uses_population_deviation_and_keeps_constant_columns(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
+    out = learners.standardizer(df, ["a", "b"]).transform(df).collect()
+    sd = (2 / 3) ** 0.5
+    assert [round(r["z__a"], 9) for r in out] == [round(-1 / sd, 9), 0.0, round(1 / sd, 9)]
+    assert [r["z__b"] for r in out] == [0.0, 0.0, 0.0]
