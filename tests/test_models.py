@@ -91,3 +91,25 @@ def test_standardizer_uses_population_deviation_and_keeps_constant_columns(spark
     sd = (2 / 3) ** 0.5
     assert [round(r["z__a"], 9) for r in out] == [round(-1 / sd, 9), 0.0, round(1 / sd, 9)]
     assert [r["z__b"] for r in out] == [0.0, 0.0, 0.0]
+
+
+def test_family_search_and_leaderboard(spark, data_root, tmp_path):
+    import os
+
+    from fixturelab.plans import modeling
+
+    tiny = {"rf": {"n_estimators": [2], "max_depth": [2], "max_features": ["sqrt"]},
+            "xgb": {"n_estimators": [2], "learning_rate": [0.1], "max_depth": [2]},
+            "lgbm": {"n_estimators": [2], "learning_rate": [0.1], "max_depth": [-1], "num_leaves": [31]},
+            "cat": {"iterations": [2], "learning_rate": [0.1], "depth": [2]}}
+    folder = os.path.join(data_root, "sf0.001")
+    board = modeling.train_outcome_model(spark, folder, tiny, k=2, model_path=str(tmp_path / "model")).collect()
+    assert len(board) == 28
+    for fam in tiny:
+        mine = [r for r in board if r["family"] == fam]
+        assert sum(r["chosen"] for r in mine) == 1
+        chosen = next(r for r in mine if r["chosen"])
+        assert chosen["test_accuracy"] == max(r["test_accuracy"] for r in mine)
+        assert all(0.0 <= r["test_accuracy"] <= 1.0 and 0.0 <= r["fold_accuracy"] <= 1.0 for r in mine)
+        assert set(mine[0]["params"]) == set(tiny[fam])
+    assert PipelineModel.load(str(tmp_path / "model")) is not None
