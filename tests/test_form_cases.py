@@ -93,3 +93,25 @@ def test_segments_do_not_change_windows(spark):
     yearly = form.recent_games(form.window_stats(apps, probes, with_ids=True)).collect()
     single = form.recent_games(form.window_stats(apps, probes, segment=lambda d: F.lit(0), with_ids=True)).collect()
     assert sorted(map(tuple, yearly)) == sorted(map(tuple, single))
+
+
+def test_windows_reach_back_across_many_sparse_segments(spark):
+    """Two games a year: a 20-game window spans ten earlier yearly segments."""
+    from pyspark.sql import functions as F
+
+    games = []
+    for year in range(2005, 2020):
+        for k, month in enumerate((3, 9)):
+            mid = year * 10 + k
+            games.append((mid, D(year, month, 1), f"s{year}", "E1", "Lark" if k == 0 else "Opp",
+                          "Opp" if k == 0 else "Lark", 1, 0, "H", 0, 0))
+    apps = form.team_appearances(spark.createDataFrame(games, SCHEMA))
+    probes = form.history_probes(apps)
+    yearly = {(r["team"], r["date"], r["scope"]): list(r["match_ids"]) for r in
+              form.recent_games(form.window_stats(apps, probes, with_ids=True)).collect()}
+    single = {(r["team"], r["date"], r["scope"]): list(r["match_ids"]) for r in
+              form.recent_games(form.window_stats(apps, probes, segment=lambda d: F.lit(0), with_ids=True)).collect()}
+    assert yearly == single
+    last = yearly[("Lark", D(2019, 9, 1), "all")]
+    assert len(last) == 20 and last[0] == 20190 and last[-1] == 20091
+    assert yearly[("Lark", D(2019, 9, 1), "home")] == [20190, 20180, 20170, 20160, 20150]
