@@ -326,9 +326,10 @@ def form_profile(stats: DataFrame) -> DataFrame:
         F.when(F.col("newest.red_cards").isNotNull(), F.datediff(F.col("date"), F.col("newest.date")))
         .cast("int").alias("rest_days")))
     per_scope = stats.select("team", "seg", "date", "scope", F.struct(*cols).alias("v"), last.alias("last"))
+    # Each (team, date) has exactly one row per scope, so the single non-null value is taken.
     folded = per_scope.groupBy("team", "seg", "date").agg(
-        *[F.max(F.when(F.col("scope") == s, F.col(f"v.{s}"))).alias(s) for s in SCOPES],
-        F.max(F.when(F.col("scope") == "all", F.col("last"))).alias("last"),
+        *[F.first(F.when(F.col("scope") == s, F.col(f"v.{s}")), ignorenulls=True).alias(s) for s in SCOPES],
+        F.first(F.when(F.col("scope") == "all", F.col("last")), ignorenulls=True).alias("last"),
     )
     return folded.select(
         "team", "seg", "date",
