@@ -149,7 +149,8 @@ def same_bytes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     ``pairs`` has ``text_sha256`` and the ids ``old_id`` and ``new_id``; ``texts`` has id and text.
     """
     asked = pairs.select("text_sha256", F.explode(F.array("old_id", "new_id")).alias("id"))
-    found = (texts.join(asked, "id").groupBy("text_sha256")
+    # Hashing the few ids spares a sort of the texts, and costs the same share of any table size.
+    found = (texts.join(asked.hint("shuffle_hash"), "id").groupBy("text_sha256")
              .agg((F.min(normalised(F.col("text"))) != F.max(normalised(F.col("text")))).alias("differ"))
              .where("differ"))
     return pairs.join(found, "text_sha256", "left_anti")
