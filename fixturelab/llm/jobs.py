@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturelab.llm import codec, decontaminate, exact, hilbert, language, simhash, token_counts
+from fixturelab.llm import chunks, codec, decontaminate, exact, hilbert, language, simhash, token_counts, warc
 from fixturelab.sources.tables import read_table
 
 SHARDS = 8
@@ -78,3 +78,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out()), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     found = docs.select("doc_id", held_out().alias("held_out"), language.language_column(F.col("text"), model).alias("r"))
     return found.select("doc_id", "held_out", "r.*")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or part of it, already holds."""
+    return chunks.without_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, look every URL up in the index and read its records back."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    captures = warc.write_archives(pages, warc.archive_folder(pages, "archives"))
+    index = warc.write_index(captures, warc.archive_folder(pages, "capture-index"))
+    return warc.read_captures(warc.look_up(pages, index))
