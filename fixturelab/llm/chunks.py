@@ -34,7 +34,7 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return out
 
 
-def _smallest(values: np.ndarray, size: int) -> np.ndarray:
+def smallest(values: np.ndarray, size: int) -> np.ndarray:
     """The minimum of every ``size`` neighbours."""
     span = 1
     while 2 * span <= size:
@@ -52,7 +52,7 @@ def chunk_ends(data: bytes) -> np.ndarray:
     cuts = np.zeros(0, np.int64)
     if n > 2 * REACH:
         hashes = gear_hashes(data)
-        around = _smallest(hashes, REACH)
+        around = smallest(hashes, REACH)
         at = hashes[REACH:n - REACH]
         cuts = np.flatnonzero((at < around[:n - 2 * REACH]) & (at <= around[REACH + 1:])) + REACH + 1
     edges = np.concatenate(([0], cuts, [n]))

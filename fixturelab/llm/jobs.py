@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturelab.llm import chunks, codec, decontaminate, exact, hilbert, language, simhash, token_counts, warc
+from fixturelab.llm import chunks, codec, decontaminate, exact, hilbert, language, simhash, suffixes, token_counts, warc
 from fixturelab.sources.tables import read_table
 
 SHARDS = 8
@@ -91,3 +91,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = warc.write_archives(pages, warc.archive_folder(pages, "archives"))
     index = warc.write_index(captures, warc.archive_folder(pages, "capture-index"))
     return warc.read_captures(warc.look_up(pages, index))
+
+
+def repeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes covered by 100-byte strings that already occur earlier in the corpus."""
+    return suffixes.repeated_bytes(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -33,6 +33,8 @@ from fixturelab.session import shared_dir
 CAPTURES_PER_BLOCK = 3000
 CAPTURE = "key string, page_id long, archive string, offset long, length long"
 BATCH = 2000
+#: Range reads cost far more than their small rows suggest, so tasks are sized by records.
+RECORDS_PER_TASK = 10_000
 
 
 def url_key(url: str | None) -> str:
@@ -248,7 +250,9 @@ def read_captures(captures: DataFrame) -> DataFrame:
 
         yield from _batches(records(), names, kinds)
 
-    ordered = captures.select("page_id", "archive", "offset", "length").repartitionByRange("archive", "offset")
+    captures = materialise(captures.select("page_id", "archive", "offset", "length"), "to-read")
+    tasks = -(-captures.count() // RECORDS_PER_TASK) or 1
+    ordered = captures.repartitionByRange(tasks, "archive", "offset")
     return ordered.sortWithinPartitions("archive", "offset").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
 
