@@ -20,13 +20,15 @@ from pyspark.sql import Window as W
 from fixturelab.llm import bpe
 
 #: Labelled documents that each language is learnt from; whole texts of the first by hashed id.
-DOCUMENTS_PER_LANGUAGE = 400
+DOCUMENTS_PER_LANGUAGE = 300
 ROUNDS = 2
 SMOOTHING = 0.01
-LONGEST_PIECE = 12
+LONGEST_PIECE = 7
 LONGEST_WORD = 40
 UNKNOWN = "und"
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
+PARTS_AT_ONCE = 100_000
+TEXTS_AT_ONCE = 300
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -58,50 +60,64 @@ def expected_pieces(word: bytes, weights: dict[bytes, float]) -> dict[bytes, flo
 
 
 class Model:
-    """Piece probabilities per language."""
+    """Piece probabilities per language, and the scores of words met so far."""
 
     def __init__(self, languages: list[str], pieces: dict[bytes, np.ndarray]):
         self.languages = languages
-        self.pieces = pieces
-        self.words: dict[str, int] = {}
-        self.scores: list[np.ndarray] = []
-
-    def __getstate__(self):
-        return {"languages": self.languages, "pieces": self.pieces, "words": {}, "scores": []}
-
-    def word(self, word: bytes) -> np.ndarray:
-        """Log probability of a word under every language: the forward sum over segmentations."""
-        n, get = len(word), self.pieces.get
-        reached = [np.ones(len(self.languages))]
-        for j in range(1, n + 1):
-            total = 0.0
-            for i in range(max(0, j - LONGEST_PIECE), j):
-                p = get(word[i:j])
-                if p is not None:
-                    total = total + reached[i] * p
-            reached.append(total)
-        return np.log(reached[n])
-
-    def _learn(self, part: str) -> int:
-        words = runs_of_letters(part)
-        # The last entry counts the words, so that a text's sum can be averaged.
-        score = np.append(np.sum([self.word(w) for w in words], axis=0), len(words)) if words else np.zeros(
-            len(self.languages) + 1)
-        self.scores.append(score)
-        self.words[part] = len(self.scores) - 1
-        return len(self.scores) - 1
+        # Per piece length: sorted pieces as numbers, and their probabilities with a last row of zeros.
+        self.tables = []
+        for size in range(1, LONGEST_PIECE + 1):
+            own = sorted(p for p in pieces if len(p) == size)
+            self.tables.append((np.array([int.from_bytes(p) for p in own] + [2**64 - 1], np.uint64),
+                                np.array([pieces[p] for p in own] + [np.zeros(len(languages))])))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        # One row per known part of a text: log probabilities, then the number of words.
+        self.scores = np.zeros((0, len(self.languages) + 1), np.float32)
+
+    def words(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word under every language: the forward sum over segmentations.
+
+        Words of one length advance together, byte by byte.
+        """
+        out = np.zeros((len(words), len(self.languages)))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        for n in np.unique(lengths).tolist():
+            at = np.flatnonzero(lengths == n)
+            letters = np.frombuffer(b"".join([words[i] for i in at.tolist()]), np.uint8).reshape(-1, n).astype(np.uint64)
+            reached = np.zeros((n + 1, len(at), len(self.languages)))
+            reached[0] = 1
+            for i in range(n):
+                piece = np.zeros(len(at), np.uint64)
+                for size, (pieces, weights) in enumerate(self.tables[:n - i], 1):
+                    piece = piece << np.uint64(8) | letters[:, i + size - 1]
+                    found = np.searchsorted(pieces, piece)
+                    found[pieces[found] != piece] = len(pieces) - 1
+                    reached[i + size] += reached[i] * weights[found]
+            out[at] = np.log(reached[n])
+        return out
+
+    def _learn(self, parts: list[str]) -> None:
+        runs = [runs_of_letters(part) for part in parts]
+        counts = np.fromiter(map(len, runs), np.int64, len(runs))
+        distinct: dict[bytes, int] = {}
+        rows = np.array([distinct.setdefault(word, len(distinct)) for run in runs for word in run], np.int64)
+        scores = np.zeros((len(parts), len(self.languages) + 1))
+        scores[:, -1] = counts
+        if len(rows):
+            np.add.at(scores[:, :-1], np.repeat(np.arange(len(parts)), counts), self.words(list(distinct))[rows])
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.scores = np.concatenate((self.scores, scores.astype(np.float32)))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the mean likelihood per word."""
-        if not text or not self.languages:
-            return UNKNOWN, 0.0
-        if len(self.scores) > MAX_WORDS:
-            self.words.clear()
-            self.scores.clear()
-        get, total = self.words.get, np.zeros(len(self.languages) + 1)
-        for part in text.split():
-            at = get(part)
-            total += self.scores[self._learn(part) if at is None else at]
+        total = np.zeros(len(self.languages) + 1)
+        parts = text.split() if text and self.languages else []
+        for start in range(0, len(parts), PARTS_AT_ONCE):
+            block = parts[start:start + PARTS_AT_ONCE]
+            total += self.scores[np.fromiter(map(self.known.__getitem__, block), np.int64, len(block))].sum(0, np.float64)
         if not total[-1]:
             return UNKNOWN, 0.0
         mean = total[:-1] / total[-1]
@@ -109,6 +125,17 @@ class Model:
         best = int(np.argmax(shares))
         return self.languages[best], float(shares[best] / shares.sum())
 
+    def predict_all(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        if self.languages:
+            new = set().union(*(text.split() for text in texts if text))
+            if not new <= self.known.keys():
+                missing = sorted(new - self.known.keys())
+                if len(self.known) + len(missing) > MAX_WORDS:
+                    self._forget()
+                    missing = sorted(new)
+                self._learn(missing)
+        return [self.predict(text) for text in texts]
+
 
 def fit(labelled: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         documents: int = DOCUMENTS_PER_LANGUAGE, rounds: int = ROUNDS) -> Model:
@@ -162,7 +189,8 @@ def language_column(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [sent.value.predict(t.as_py()) for t in texts]
+        found = [f for i in range(0, len(texts), TEXTS_AT_ONCE)
+                 for f in sent.value.predict_all(texts[i:i + TEXTS_AT_ONCE].to_pylist())]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -30,6 +30,8 @@ MATCH = 100
 PIECE = 24
 #: Share of the ids that the first of two batches takes when a table comes at once.
 FIRST_SHARE = 0.25
+#: A window that holds an anchor also holds this many bytes before it, or as many after it.
+BESIDE = (MATCH - PIECE) // 2
 
 _RANDOM = np.random.default_rng(0x5AF1)
 _BYTE = _RANDOM.integers(0, 2**64, (2, 256), dtype=np.uint64)
@@ -70,10 +72,14 @@ class Hashes:
 
 
 def stretches(data: bytes) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, first window and number of windows of every stretch."""
+    """Per stretch: anchor hash, content hash, first window, number of windows, and its two sides.
+
+    The sides are 15-bit hashes of the anchor with ``BESIDE`` bytes before it and after it, in one
+    number; a side that the text is too short for is 0.
+    """
     count = len(data) - MATCH + 1
     if count < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hashes = Hashes(data)
     pieces = hashes.all(PIECE)
     low = np.uint64(0xFFFFFFFF)
@@ -83,7 +89,10 @@ def stretches(data: bytes) -> tuple[np.ndarray, ...]:
     anchor = anchors[starts].astype(np.int64)
     shape = ((anchor - starts) * MATCH + windows).astype(np.uint64)
     content = _mix(hashes.of(starts, windows + (MATCH - 1)) + shape * np.uint64(_BASE))
-    return pieces[anchor].view(np.int64), content.view(np.int64), starts, windows
+    around = np.concatenate((hashes.all(PIECE + BESIDE), np.zeros(BESIDE, np.uint64))) >> np.uint64(49)
+    before = np.where(anchor >= BESIDE, around[np.maximum(anchor - BESIDE, 0)], 0).astype(np.int64)
+    sides = before << 15 | around[anchor].astype(np.int64)
+    return pieces[anchor].view(np.int64), content.view(np.int64), starts, windows, sides
 
 
 def _in_id_order(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
@@ -102,7 +111,7 @@ def suffix_array(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [(row, *stretches(data)) for row, data in _in_id_order(batch)]
-            anchor, content, start, windows = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
+            anchor, content, start, windows, sides = (np.concatenate([p[i] for p in parts]) for i in range(1, 6))
             if not len(anchor):
                 continue
             owner = pa.array(np.repeat([p[0] for p in parts], [len(p[1]) for p in parts]))
@@ -111,11 +120,11 @@ def suffix_array(docs: DataFrame) -> DataFrame:
             own = _mix(content.view(np.uint64) + np.arange(len(content), dtype=np.uint64) * np.uint64(_BASE)).view(np.int64)
             anchor, content = np.where(repeat, own, anchor), np.where(repeat, own, content)
             columns = [pa.array(anchor), pa.array(content), batch.column(0).take(owner), pa.array(start.astype(np.int32)),
-                       pa.array(windows.astype(np.int16)), pa.array(repeat)]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "start", "windows", "repeat"])
+                       pa.array(windows.astype(np.int16)), pa.array(sides.astype(np.int32)), pa.array(repeat)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "start", "windows", "sides", "repeat"])
 
     return docs.select("id", "text").mapInArrow(
-        sample, "anchor long, content long, id long, start int, windows short, repeat boolean")
+        sample, "anchor long, content long, id long, start int, windows short, sides int, repeat boolean")
 
 
 def compact(levels: list[DataFrame]) -> list[DataFrame]:
@@ -139,13 +148,18 @@ def add_batch(levels: list[DataFrame], docs: DataFrame, keep: bool = True) -> tu
     merged = suffix_array(docs).withColumn("new", F.lit(True))
     for level in levels:
         merged = merged.union(level.withColumn("repeat", F.lit(False)).withColumn("new", F.lit(False)))
-    by_anchor = W.partitionBy("anchor")
+
+    def differ(side: Column) -> Column:
+        """Whether stretches with this anchor and side differ elsewhere."""
+        alike = W.partitionBy("anchor", side)
+        return F.min("content").over(alike) != F.max("content").over(alike)
+
     order = W.partitionBy("anchor", "content").orderBy(F.col("id").asc_nulls_last(), "start")
-    merged = (merged.withColumn("shared", (F.min("content").over(by_anchor) != F.max("content").over(by_anchor)))
+    merged = (merged.withColumn("shared", differ(F.shiftright("sides", 15)) | differ(F.col("sides").bitwiseAND(F.lit(0x7FFF))))
               .withColumn("repeat", F.col("repeat") | (F.row_number().over(order) > 1)))
     if keep:
         merged = materialise(merged, "scanned")
-        levels = [*levels, merged.where("new and not repeat").select("anchor", "content", "id", "start", "windows")]
+        levels = [*levels, merged.where("new and not repeat").select("anchor", "content", "id", "start", "windows", "sides")]
     found = merged.where("(new and repeat) or (shared and not repeat)").select("id", "start", "windows", "repeat")
     return levels, materialise(found, "found")
 
