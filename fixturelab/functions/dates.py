@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day and month of one or two digits, year of two or four digits, separated by '/'.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
 
 # Two-digit years from this value upwards belong to the 1900s, lower ones to the 2000s.
 TWO_DIGIT_YEAR_PIVOT = 69

@@ -22,8 +22,9 @@ def is_decimal_text(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Convert count text to a nullable bigint: '2' and '2.0' give 2; '1.5', 'x' and '' give null."""
-    value = F.when(is_decimal_text(text), text.try_cast("decimal(38,10)"))
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    whole, fraction = F.split_part(text, F.lit("."), F.lit(1)), F.split_part(text, F.lit("."), F.lit(2))
+    return F.when(is_decimal_text(text) & (F.translate(fraction, "0", "") == ""),
+                  F.when(whole == "", F.lit(0)).otherwise(whole.try_cast("bigint")))
 
 
 def price(text: Column) -> Column:

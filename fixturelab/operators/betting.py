@@ -85,27 +85,14 @@ def value_bets(bets: DataFrame, threshold: float = 0.0) -> DataFrame:
     return bets.where(F.col("ev") >= F.lit(threshold))
 
 
-def nth_largest_per_group(df: DataFrame, group: str, value: str, n: int, salt_buckets: int = 32) -> DataFrame:
-    """Per group, the n-th largest ``value`` counted with repeats (the smallest if fewer than n).
+def top_ev_bets(bets: DataFrame, n: int = 10) -> DataFrame:
+    """Per model version, every bet with EV at or above the version's n-th largest EV (ties stay).
 
-    A group may hold a large share of all rows, so candidates are first cut to the n largest per
-    (group, salt) - each salt bucket sorts only its slice - and the final n-th value is taken from
-    at most ``salt_buckets * n`` candidates per group.
+    Spark cuts each partition to its best ranks before the shuffle, so a version may hold any share
+    of the rows.
     """
-    salted = df.where(F.col(value).isNotNull()).withColumn(
-        "__salt", F.pmod(F.xxhash64(*[c for c in df.columns]), F.lit(salt_buckets)))
-    local = Window.partitionBy(group, "__salt").orderBy(F.col(value).desc())
-    candidates = salted.withColumn("__rn", F.row_number().over(local)).where(F.col("__rn") <= n)
-    final = Window.partitionBy(group).orderBy(F.col(value).desc())
-    ranked = candidates.withColumn("__rank", F.row_number().over(final))
-    return ranked.groupBy(group).agg(
-        F.coalesce(F.min(F.when(F.col("__rank") == n, F.col(value))), F.min(value)).alias("cut"))
-
-
-def top_ev_bets(bets: DataFrame, n: int = 10) -> DataFrame:
-    """Per model version, every bet with EV at or above the version's n-th largest EV (ties stay)."""
-    cuts = nth_largest_per_group(bets, "model_version", "ev", n)
-    return bets.join(cuts, "model_version").where(F.col("ev") >= F.col("cut")).drop("cut")
+    place = F.rank().over(Window.partitionBy("model_version").orderBy(F.col("ev").desc()))
+    return bets.where(F.col("ev").isNotNull()).withColumn("__place", place).where(F.col("__place") <= n).drop("__place")
 
 
 def strategy_bets(bets: DataFrame, mode: str = "all", threshold: float = 0.0, n: int = 10) -> DataFrame:

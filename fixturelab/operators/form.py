@@ -271,26 +271,31 @@ def overall_values() -> dict[str, Column]:
     }
 
 
+def _scope_name() -> Column:
+    """The scope as reports spell it: All, Home or Away."""
+    return F.initcap("scope").alias("scope")
+
+
 def recent_games(stats: DataFrame) -> DataFrame:
     """One row per (team, date, scope) with at least 3 games: count and match ids newest first."""
     return stats.where(has_games()).select(
-        "team", "date", "scope", F.col("m").cast("int").alias("games"),
+        "team", "date", _scope_name(), F.col("m").cast("int").alias("games"),
         F.reverse(F.col("ids")).alias("match_ids"),
     )
 
 
 def season_spans(stats: DataFrame) -> DataFrame:
-    return stats.where(has_games()).select("team", "date", "scope", season_span().alias("season_span"))
+    return stats.where(has_games()).select("team", "date", _scope_name(), season_span().alias("season_span"))
 
 
 def league_changes(stats: DataFrame) -> DataFrame:
-    return stats.where(has_games()).select("team", "date", "scope", league_change().alias("league_change"))
+    return stats.where(has_games()).select("team", "date", _scope_name(), league_change().alias("league_change"))
 
 
 def venue_form(stats: DataFrame) -> DataFrame:
     v = venue_values()
     return stats.where((F.col("scope") != "all") & has_games()).select(
-        "team", "date", "scope", *[c.alias(k) for k, c in v.items()])
+        "team", "date", _scope_name(), *[c.alias(k) for k, c in v.items()])
 
 
 def overall_form(stats: DataFrame) -> DataFrame:

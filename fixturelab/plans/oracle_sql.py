@@ -67,9 +67,9 @@ ranked AS (
 win AS (SELECT * FROM ranked WHERE rn <= n)"""
 
 RECENT_GAMES_SQL = "WITH " + APPEARANCES_CTE + """
-SELECT team, date, scope, CAST(count(*) AS INTEGER) AS games,
+SELECT team, date, upper(win.scope[1]) || win.scope[2:] AS scope, CAST(count(*) AS INTEGER) AS games,
        list(match_id ORDER BY gd DESC, match_id DESC) AS match_ids
-FROM win GROUP BY team, date, scope HAVING count(*) >= 3"""
+FROM win GROUP BY team, date, win.scope HAVING count(*) >= 3"""
 
 # Dictionary keys that are columns of match_rows, with bookmaker, outcome and line number.
 ODDS_LONG_CTE = r"""
@@ -202,11 +202,11 @@ vals AS (
   FROM tiers WHERE m >= 3
 )"""
 
-SEASON_SPAN_SQL = "WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, scope, season_span FROM vals"
+SEASON_SPAN_SQL = "WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, upper(scope[1]) || scope[2:] AS scope, season_span FROM vals"
 
-LEAGUE_CHANGE_SQL = "WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, scope, league_change FROM vals"
+LEAGUE_CHANGE_SQL = "WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, upper(scope[1]) || scope[2:] AS scope, league_change FROM vals"
 
-VENUE_FORM_SQL = ("WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, scope, win_rate, loss_rate, goals_scored, "
+VENUE_FORM_SQL = ("WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, upper(scope[1]) || scope[2:] AS scope, win_rate, loss_rate, goals_scored, "
                   "goals_conceded FROM vals WHERE scope <> 'all'")
 
 OVERALL_FORM_SQL = ("WITH " + WINDOW_AGG_CTE + "\nSELECT team, date, win_rate, loss_rate, goals_scored, goals_conceded, "

@@ -46,11 +46,6 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def stable_dir(spark: SparkSession, name: str) -> str:
-    """A fixed folder under the shared checkpoint folder, for artefacts later runs read (models)."""
-    return f"{checkpoint_base(spark)}/fixturelab/{name}"
-
-
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A folder for lineage cuts, model files and stream state under the cluster's shared folder.
 

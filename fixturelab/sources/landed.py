@@ -104,11 +104,13 @@ def csv_tree_scan(landed: DataFrame, columns: tuple[tuple[str, str], ...] = SEAS
 def line_report(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report, rejected): per latest file its encoding and kept, blank and long line counts,
     and the rejected long lines with path and line number."""
-    lines = file_lines(latest_landings(landed))
+    latest = latest_landings(landed)
+    lines = file_lines(latest)
     data = lines.where(F.col("line_no") > 1)
     is_long = F.size("fields") > F.size("header")
     is_blank = ~is_long & F.forall("fields", lambda f: f == "")
-    files = lines.where(F.col("line_no") == 1).select("path", "file_id", "encoding")
+    # From the files themselves, as an empty one has no line.
+    files = latest.select("path", "file_id", encoding(F.col("content")).alias("encoding"))
     counts = data.groupBy("path").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(is_long, 1)).alias("long_lines"),
