@@ -23,11 +23,7 @@ class Codec:
 
     def __init__(self, path: str):
         self.transducer, _ = bpe.load_transducer(path)
-        self.words = bpe.Words(lambda match: array("I", self.transducer.encode(match)), self._join)
-
-    @staticmethod
-    def _join(parts: list[array]) -> bytes:
-        return b"".join(map(array.tobytes, parts))
+        self.words = bpe.Words(lambda match: array("I", self.transducer.encode(match)).tobytes(), b"".join)
 
     def encode(self, text: str) -> array:
         """Token ids as unsigned 32-bit numbers."""
