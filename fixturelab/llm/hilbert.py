@@ -12,7 +12,6 @@ hash block in the cell, plus its place in the block.  A cell gets as many blocks
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import Column, DataFrame
