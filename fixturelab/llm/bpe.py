@@ -24,8 +24,8 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 # The public split pattern of this vocabulary family.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-MAX_WORDS = 400_000
-MAX_PAIRS = 1_000_000
+MAX_WORDS = 150_000
+MAX_PAIRS = 500_000
 SETTLE_EVERY = 4096
 
 
@@ -157,34 +157,37 @@ def read_json(content: bytes) -> tuple[dict[bytes, int], dict[tuple[bytes, bytes
 
 
 class Words(dict):
-    """Result per piece of text between safe cuts, computed once and forgotten when too many.
+    """Result per piece of text between safe cuts, computed once and forgotten when too many are newer.
 
     A piece starts at a single blank between two other characters.  No match of the split pattern
-    crosses such a place, so pieces can be split and encoded on their own.  Results of matches are
-    kept too, as a word meets many punctuation marks.
+    crosses such a place, so pieces can be split and encoded on their own.  Matches are pieces too,
+    as a word meets many punctuation marks.  When ``MAX_WORDS`` results are held, they become the
+    older half; those that are met again move back, the others go with the next change.
     """
 
     def __init__(self, of_match, combine):
         super().__init__()
         self.of_match = of_match
         self.combine = combine
-        self.matches: dict = {}
+        self.older: dict = {}
         self.split = regex.compile(SPLIT).findall
 
     def __missing__(self, piece: str):
-        if len(self) > MAX_WORDS:
-            self.clear()
-            self.matches.clear()
-        parts = []
-        for match in self.split(piece):
-            part = self.matches.get(match)
-            if part is None:
-                part = self.of_match(match.encode())
-                if len(match) < 100:
-                    self.matches[match] = part
-            parts.append(part)
-        out = self.combine(parts)
+        out = self.older.get(piece)
+        if out is None:
+            matches = self.split(piece)
+            out = self.of_match(piece.encode()) if len(matches) == 1 else self.combine([self._match(m) for m in matches])
+        return self._keep(piece, out)
+
+    def _match(self, match: str):
+        out = self.get(match)
+        return self._keep(match, self.of_match(match.encode())) if out is None else out
+
+    def _keep(self, piece: str, out):
         if len(piece) < 100:
+            if len(self) >= MAX_WORDS:
+                self.older = dict(self)
+                self.clear()
             self[piece] = out
         return out
 
