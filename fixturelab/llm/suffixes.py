@@ -155,7 +155,8 @@ def add_batch(levels: list[DataFrame], docs: DataFrame, keep: bool = True) -> tu
         return F.min("content").over(alike) != F.max("content").over(alike)
 
     order = W.partitionBy("anchor", "content").orderBy(F.col("id").asc_nulls_last(), "start")
-    merged = (merged.withColumn("shared", differ(F.shiftright("sides", 15)) | differ(F.col("sides").bitwiseAND(F.lit(0x7FFF))))
+    # Dealt out by anchor, the rows are in place for all three windows and are shuffled once.
+    merged = (merged.repartition("anchor").withColumn("shared", differ(F.shiftright("sides", 15)) | differ(F.col("sides").bitwiseAND(F.lit(0x7FFF))))
               .withColumn("repeat", F.col("repeat") | (F.row_number().over(order) > 1)))
     if keep:
         merged = materialise(merged, "scanned")
