@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 MATCH_PARTITIONS = ("country", "div", "season")
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = MATCH_PARTITIONS,
-                      files_per_partition: int = 8) -> None:
+def write_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = MATCH_PARTITIONS) -> None:
     """Write ``df`` laid out by ``partitions``; only the partitions present in ``df`` are replaced.
 
-    Rows are clustered by the partition columns plus a hash bucket of the whole row, so each
-    output folder gets at most ``files_per_partition`` files and a very large partition (one
-    division holding a big share of all rows) is still written by several tasks.
+    Rows are clustered by the partition columns.  Adaptive execution then splits what is large by its
+    measured size, so a division that holds a big share of all rows is written by as many tasks as
+    it needs, and small ones share a task.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    (df.repartition(*[F.col(c) for c in partitions], bucket)
+    (df.hint("rebalance", *[F.col(c) for c in partitions])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
