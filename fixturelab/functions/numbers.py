@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that reads as a plain decimal number: digits with at most one '.', nothing else.
-DECIMAL_TEXT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-
-# Prices are summed exactly as decimals of this type before they are averaged.
-PRICE_DECIMAL = "decimal(20,10)"
-
-
 def is_decimal_text(text: Column) -> Column:
     """True when ``text`` is a plain decimal number (digits with at most one '.', at least one
-    digit), false for other text, null for null.  Same test as ``DECIMAL_TEXT_PATTERN`` without a
-    regular expression: removing the digits must leave nothing or a single '.'."""
+    digit), false for other text, null for null.  Removing the digits must leave nothing or a single '.'."""
     rest = F.translate(text, "0123456789", "")
-    return (rest == "") & (text != "") | (rest == ".") & (text != ".")
+    return rest.isin("", ".") & ~text.isin("", ".")
 
 
 def whole_number(text: Column) -> Column:
@@ -32,9 +24,9 @@ def price(text: Column) -> Column:
     return F.when(is_decimal_text(text), text.try_cast("double"))
 
 
-def exact_price(text: Column) -> Column:
-    """Decimal odds text as an exact decimal, for sums and means without binary rounding."""
-    return F.when(is_decimal_text(text), text.try_cast(PRICE_DECIMAL))
+def marked_price(text: Column) -> Column:
+    """Decimal odds text as a double, -1 for text that is not a plain decimal number, null for null."""
+    return F.when(text.isNotNull(), F.when(is_decimal_text(text), text.try_cast("double")).otherwise(-1.0))
 
 
 def hundredths_half_up(numerator: Column, denominator: Column) -> Column:
@@ -48,8 +40,3 @@ def hundredths_half_up(numerator: Column, denominator: Column) -> Column:
 def ratio_half_up(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` rounded half up to 2 decimals, computed exactly in integers."""
     return hundredths_half_up(numerator, denominator) / F.lit(100.0)
-
-
-def round_decimal_half_up(value: Column, places: int = 2) -> Column:
-    """Round an exact decimal half up and return it as a double."""
-    return F.round(value, places).cast("double")

@@ -81,9 +81,17 @@ def newest_first(df: DataFrame, date_col: str = "match_date", id_col: str = "mat
 
 
 def clean_matches(raw: DataFrame, bookmakers: list[Bookmaker], ordered: bool = True) -> DataFrame:
-    """Typed matches with average and best odds; newest first when ``ordered``."""
-    typed = typed_matches(raw, bookmakers)
-    return newest_first(typed) if ordered else typed
+    """Typed matches with average and best odds; newest first when ``ordered``.
+
+    Raw rows are sorted by their parsed date before they are typed: finding the ranges of a sort
+    reads its input an extra time, which then costs a date and not the odds of every row.
+    """
+    if not ordered:
+        return typed_matches(raw, bookmakers)
+    wanted = {"match_id", "div", "match_date", "home_team", "away_team", "full_time_result", "div_name", "season",
+              *COUNT_COLUMNS, *_price_columns(bookmakers)}
+    dated = raw.select(*[c for c in raw.columns if c in wanted], parse_day_first_date(F.col("match_date")).alias("__date"))
+    return typed_matches(newest_first(dated, "__date"), bookmakers)
 
 
 def encode_outcome(matches: DataFrame, result_col: str = "full_time_result") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fixturelab.functions.numbers import is_decimal_text, price
+from fixturelab.functions.numbers import is_decimal_text, marked_price, price
 
 OUTCOMES = ("H", "D", "A")
 
@@ -141,7 +141,7 @@ def quote_array(bookmakers: list[Bookmaker]) -> Column:
     return F.filter(F.array(*quotes), lambda q: q.isNotNull()).cast(quote_type)
 
 
-# Prices are averaged exactly in integer millionths (decimal odds carry at most three decimals).
+# Prices are averaged in integer millionths, which is exact for up to six decimals.
 PRICE_UNITS = 1_000_000
 
 
@@ -152,10 +152,9 @@ def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
     non-numeric text; missing draw or away prices are skipped per outcome.  Equal best prices go
     to the bookmaker with the smaller priority.
 
-    Three narrow projections keep the work linear in the number of bookmakers and inside
-    whole-stage code generation: parse each price once (as a double and as exact integer
-    millionths), then take counts, integer sums and maxima, then name the first column (in
-    priority order) that offered each maximum.
+    Each price text is read once, with -1 for text that is no number.  Later projections drop
+    unusable triples, take counts, sums and maxima, and name the first column (in priority order)
+    that offered each maximum.  An outcome with a price beyond the integers has no average.
     """
     if not bookmakers:
         return df.select("*", *[F.lit(None).cast("double").alias(f"AVG_BET{o}") for o in OUTCOMES],
@@ -163,48 +162,39 @@ def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
                          *[F.lit(None).cast("string").alias(f"MAX_BET{o}_COMP") for o in OUTCOMES])
     price_columns = {c for b in bookmakers for c in (b.home, b.draw, b.away)}
     base = [c for c in df.columns if c not in price_columns]
-    parsed_cols = []
-    for b in bookmakers:
-        keep = F.coalesce(is_decimal_text(F.col(b.home)) & ~_is_text_price(F.col(b.draw))
-                          & ~_is_text_price(F.col(b.away)), F.lit(False))
-        for o in OUTCOMES:
-            parsed_cols.append(F.when(keep, price(F.col(b.column(o)))).alias(f"__p_{b.code}_{o}"))
-    # The raw price text is dropped as soon as it is parsed so that no stage grows past
+    # The price text is dropped as soon as it is read, so that no stage has more columns than
     # spark.sql.codegen.maxFields, beyond which whole-stage code generation is switched off.
-    parsed = df.select(*base, *parsed_cols)
+    read = df.select(*base, *[marked_price(F.col(c)).alias(c) for c in sorted(price_columns)])
+    usable = []
+    for b in bookmakers:
+        keep = (F.col(b.home) >= 0) & (F.coalesce(b.draw, b.home) >= 0) & (F.coalesce(b.away, b.home) >= 0)
+        usable += [F.when(keep, F.col(b.column(o))).alias(b.column(o)) for o in OUTCOMES]
     stats = []
     for o in OUTCOMES:
-        prices = [F.col(f"__p_{b.code}_{o}") for b in bookmakers]
-        # A price with at most six decimals is recovered exactly from its double by rounding.
-        units = [F.round(p * F.lit(float(PRICE_UNITS))).cast("bigint") for p in prices]
-        stats.append(sum((F.when(p.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for p in prices), F.lit(0)).alias(f"__n_{o}"))
-        stats.append(sum((F.coalesce(u, F.lit(0).cast("bigint")) for u in units), F.lit(0).cast("bigint")).alias(f"__s_{o}"))
-        stats.append((F.greatest(*prices) if len(prices) > 1 else prices[0]).alias(f"MAX_BET{o}"))
-    summed = parsed.select("*", *stats)
-    out = []
-    for o in OUTCOMES:
-        n, total = F.col(f"__n_{o}"), F.col(f"__s_{o}")
-        step = PRICE_UNITS // 100
-        hundredths = F.floor((total * 2 + n * step) / (n * (2 * step)))
-        out.append(F.when(n > 0, hundredths / F.lit(100.0)).alias(f"AVG_BET{o}"))
-    for o in OUTCOMES:
-        out.append(F.col(f"MAX_BET{o}"))
+        prices = F.array(*[F.col(b.column(o)) for b in bookmakers])
+        stats += [prices.alias(f"__p_{o}"), F.array_max(prices).alias(f"MAX_BET{o}")]
+    summed = read.select(*base, *usable).select(*base, *stats)
+    average, offered = [], []
     for o in OUTCOMES:
-        best = F.col(f"MAX_BET{o}")
-        out.append(F.coalesce(*[F.when(F.col(f"__p_{b.code}_{o}") == best, F.lit(b.column(o))) for b in bookmakers],
-                              F.lit(None).cast("string")).alias(f"MAX_BET{o}_COMP"))
-    return summed.select(*base, *out)
+        units = F.transform(F.array_compact(f"__p_{o}"), lambda p: F.round(p * float(PRICE_UNITS)).try_cast("bigint"))
+        total = F.aggregate(units, F.lit(0).cast("bigint"), lambda a, b: F.try_add(a, b))
+        average.append(F.struct(F.size(F.array_compact(f"__p_{o}")).alias("n"), total.alias("total")).alias(f"__s_{o}"))
+        columns = F.array(*[F.lit(b.column(o)) for b in bookmakers])
+        place = F.array_position(F.col(f"__p_{o}"), F.col(f"MAX_BET{o}"))
+        offered.append(F.when(F.col(f"MAX_BET{o}").isNotNull(), F.element_at(columns, place.cast("int"))).alias(f"MAX_BET{o}_COMP"))
+    out = summed.select(*base, *average, *[f"MAX_BET{o}" for o in OUTCOMES], *offered)
+    step = PRICE_UNITS // 100
+    means = [F.when(F.col(f"__s_{o}.n") > 0, F.floor(F.col(f"__s_{o}.total") / (F.col(f"__s_{o}.n") * step) + 0.5) / 100.0)
+             .alias(f"AVG_BET{o}") for o in OUTCOMES]
+    return out.select(*base, *means, *[f"MAX_BET{o}" for o in OUTCOMES], *[f"MAX_BET{o}_COMP" for o in OUTCOMES])
 
 
 def match_quotes(matches: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
     """One row per (match_id, kept bookmaker quote); copies of a match_id count once.
 
-    Copies are removed with a hash aggregate on ``match_id`` that combines map-side first, so a
-    match landed many times never concentrates in one task.
+    Rows with one match_id are copies, so equal quotes are combined before and after one shuffle.
     """
-    cols = ["match_id"] + sorted({c for b in bookmakers for c in (b.home, b.draw, b.away)})
-    distinct = matches.select(*cols).dropDuplicates(["match_id"])
     return (
-        distinct.select("match_id", F.inline(quote_array(bookmakers)))
-        .select("match_id", "bookmaker", "priority", "h", "d", "a")
+        matches.select("match_id", F.inline(quote_array(bookmakers)))
+        .select("match_id", "bookmaker", "priority", "h", "d", "a").distinct()
     )

@@ -13,8 +13,7 @@ from fixturelab.sources.tables import read_table
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored result rows, spread over the session's cores for the per-row parsing."""
-    return read_table(spark, data_dir, "match_rows", spread=True)
+    return read_table(spark, data_dir, "match_rows")
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +57,9 @@ def match_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_match(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    bookmakers = result_bookmakers(spark, data_dir)
-    raw = _results(spark, data_dir)
-    price_cols = sorted({c for b in bookmakers for c in (b.home, b.draw, b.away)})
-    distinct = raw.select("match_id", *price_cols).dropDuplicates(["match_id"])
-    return odds.with_odds_summary(distinct, bookmakers).select("match_id", *columns)
+    """Odds summary per match; rows with one match_id are copies, and are combined once summarised."""
+    summary = odds.with_odds_summary(_results(spark, data_dir), result_bookmakers(spark, data_dir))
+    return summary.select("match_id", *columns).distinct()
 
 
 def average_odds(spark: SparkSession, data_dir: str) -> DataFrame:

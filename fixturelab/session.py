@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """Create (or reuse) a session configured for these jobs.
 
     Adaptive execution stays on so that shuffle partitions coalesce and skewed joins split at run
-    time; the session time zone is pinned to UTC because every stored timestamp is UTC.
+    time.  Generated methods over 8000 bytes, which the JVM would only interpret, are given up for
+    smaller ones; this matters for wide rows of prices.  The session time zone is pinned to UTC because every stored timestamp is UTC.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -22,6 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

@@ -37,6 +37,22 @@ def test_text_prices_drop_the_quote_and_missing_prices_are_skipped(spark):
     assert got[4]["MAX_BETH"] == 2.675
 
 
+def test_price_beyond_the_integers_leaves_no_average(spark):
+    got = _summary(spark, [(5, "99999999999999", "3.40", "1.5", "2.10", "3.50", None, None, None, None)])[5]
+    assert (got["AVG_BETH"], got["AVG_BETD"], got["AVG_BETA"]) == (None, 3.45, 1.5)
+    assert (got["MAX_BETH"], got["MAX_BETH_COMP"]) == (99999999999999.0, "odds_b365_h")
+
+
+def test_matches_are_typed_newest_first(spark):
+    rows = [(1, "1/8/2020"), (2, "2/8/2020"), (3, "x"), (4, "2/8/20"), (5, None), (6, "31/12/99")]
+    raw = spark.createDataFrame(rows, "match_id long, match_date string")
+    for name in ODDS_COLS:
+        raw = raw.withColumn(name, F.lit("2.5"))
+    got = cleaning.clean_matches(raw, BOOKS).collect()
+    assert [r["match_id"] for r in got] == [4, 2, 1, 6, 5, 3]
+    assert got[0]["AVG_BETH"] == 2.5
+
+
 EXAMPLE_BETS = [
     # (id, p_away, p_draw, p_home, H, D, A, result)
     (1, 0.2, 0.3, 0.5, 2.5, 3.2, 4.0, "H"),
