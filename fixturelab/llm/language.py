@@ -7,6 +7,7 @@ single segmentation is chosen.  A text belongs to the language under which its w
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +21,9 @@ from pyspark.sql import Window as W
 from fixturelab.llm import bpe
 
 #: Labelled documents that each language is learnt from; whole texts of the first by hashed id.
-DOCUMENTS_PER_LANGUAGE = 300
+DOCUMENTS_PER_LANGUAGE = 400
 ROUNDS = 2
 SMOOTHING = 0.01
-LONGEST_PIECE = 7
 LONGEST_WORD = 40
 UNKNOWN = "und"
 MAX_WORDS = 300_000
@@ -34,7 +34,17 @@ _LETTERS = regex.compile(r"\p{L}+")
 
 @lru_cache(maxsize=2)
 def load_pieces(path: str) -> dict[bytes, int]:
-    return {piece: i for piece, i in bpe.read_ranks(bpe.read_bytes(path)).items() if len(piece) <= LONGEST_PIECE}
+    return bpe.read_ranks(bpe.read_bytes(path))
+
+
+def beginnings(pieces: Iterable[bytes]) -> set[bytes]:
+    """What some piece starts with and goes on after; a search for pieces can end at anything else."""
+    return {piece[:i] for piece in pieces for i in range(len(piece))}
+
+
+@lru_cache(maxsize=2)
+def load_beginnings(path: str) -> set[bytes]:
+    return beginnings(load_pieces(path))
 
 
 def runs_of_letters(text: str) -> list[bytes]:
@@ -43,11 +53,18 @@ def runs_of_letters(text: str) -> list[bytes]:
             for i in range(0, len(word), LONGEST_WORD)]
 
 
-def expected_pieces(word: bytes, weights: dict[bytes, float]) -> dict[bytes, float]:
-    """How often each piece occurs in ``word``, averaged over all segmentations by probability."""
-    n = len(word)
-    arcs = [(i, j, p) for i in range(n) for j in range(i + 1, min(n, i + LONGEST_PIECE) + 1)
-            if (p := weights.get(word[i:j]))]
+def expected_pieces(word: bytes, weights: dict[bytes, float], begun: set[bytes]) -> dict[bytes, float]:
+    """How often each piece occurs in ``word``, averaged over all segmentations by probability.
+
+    ``begun`` has the ``beginnings`` of the pieces.
+    """
+    n, arcs = len(word), []
+    for i in range(n):
+        for j in range(i + 1, n + 1):
+            if p := weights.get(word[i:j]):
+                arcs.append((i, j, p))
+            if word[i:j] not in begun:
+                break
     before, after = [1.0] + [0.0] * n, [0.0] * n + [1.0]
     for i, j, p in sorted(arcs, key=lambda arc: arc[1]):
         before[j] += before[i] * p
@@ -64,12 +81,17 @@ class Model:
 
     def __init__(self, languages: list[str], pieces: dict[bytes, np.ndarray]):
         self.languages = languages
-        # Per piece length: sorted pieces as numbers, and their probabilities with a last row of zeros.
-        self.tables = []
-        for size in range(1, LONGEST_PIECE + 1):
-            own = sorted(p for p in pieces if len(p) == size)
-            self.tables.append((np.array([int.from_bytes(p) for p in own] + [2**64 - 1], np.uint64),
-                                np.array([pieces[p] for p in own] + [np.zeros(len(languages))])))
+        # A tree of the pieces, byte by byte.  Node 0 is no node and node 1 the root; nodes that go on come first.
+        begun = beginnings(pieces) | {b""}
+        nodes = {node: i for i, node in enumerate([*sorted(begun), *sorted(pieces.keys() - begun)], 1)}
+        self.going_on = len(begun)
+        self.following = np.zeros((len(begun) + 1, 256), np.int32)
+        self.weights = np.zeros((len(nodes) + 1, len(languages)))
+        for node, i in nodes.items():
+            if node:
+                self.following[nodes[node[:-1]], node[-1]] = i
+            if node in pieces:
+                self.weights[i] = pieces[node]
         self._forget()
 
     def _forget(self) -> None:
@@ -86,16 +108,18 @@ class Model:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for n in np.unique(lengths).tolist():
             at = np.flatnonzero(lengths == n)
-            letters = np.frombuffer(b"".join([words[i] for i in at.tolist()]), np.uint8).reshape(-1, n).astype(np.uint64)
+            letters = np.frombuffer(b"".join([words[i] for i in at.tolist()]), np.uint8).reshape(-1, n)
             reached = np.zeros((n + 1, len(at), len(self.languages)))
             reached[0] = 1
             for i in range(n):
-                piece = np.zeros(len(at), np.uint64)
-                for size, (pieces, weights) in enumerate(self.tables[:n - i], 1):
-                    piece = piece << np.uint64(8) | letters[:, i + size - 1]
-                    found = np.searchsorted(pieces, piece)
-                    found[pieces[found] != piece] = len(pieces) - 1
-                    reached[i + size] += reached[i] * weights[found]
+                row, node = np.arange(len(at)), np.ones(len(at), np.int32)
+                for j in range(i, n):
+                    node = self.following[node, letters[row, j]]
+                    row, node = row[node > 0], node[node > 0]
+                    reached[j + 1, row] += reached[i, row] * self.weights[node]
+                    row, node = row[node <= self.going_on], node[node <= self.going_on]
+                    if not len(row):
+                        break
             out[at] = np.log(reached[n])
         return out
 
@@ -152,17 +176,18 @@ def fit(labelled: DataFrame, path: str, id_col: str = "doc_id", text_col: str =
     words = (rows.join(F.broadcast(chosen), "id", "left_semi")
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
              .groupBy("lang", "word").count().persist())
+    vocabulary = load_pieces(path)
     weights: dict[str, dict[bytes, float]] = {}
     for _ in range(rounds):
         known = labelled.sparkSession.sparkContext.broadcast(weights)
 
         def expect(batches):
-            prior = {piece: 1e-3 for piece in load_pieces(path)}
+            prior, begun = {piece: 1e-3 for piece in load_pieces(path)}, load_beginnings(path)
             for rows in batches:
                 out: dict[tuple[str, bytes], float] = {}
                 for lang, word, count in zip(rows["lang"], rows["word"], rows["count"]):
                     for run in runs_of_letters(word):
-                        for piece, n in expected_pieces(run, known.value.get(lang, prior)).items():
+                        for piece, n in expected_pieces(run, known.value.get(lang, prior), begun).items():
                             out[lang, piece] = out.get((lang, piece), 0.0) + n * count
                 yield pd.DataFrame([(lang, piece, n) for (lang, piece), n in out.items()], columns=["lang", "piece", "n"])
 
@@ -171,12 +196,10 @@ def fit(labelled: DataFrame, path: str, id_col: str = "doc_id", text_col: str =
         counts: dict[str, dict[bytes, float]] = {}
         for lang, piece, n in found:
             counts.setdefault(lang, {})[bytes(piece)] = n
-        single = {bytes((b,)) for b in range(256)}
-        seen = single.union(*counts.values())
         weights = {}
         for lang, own in counts.items():
-            total = sum(own.values()) + SMOOTHING * len(seen)
-            weights[lang] = {piece: (own.get(piece, 0.0) + SMOOTHING) / total for piece in seen}
+            total = sum(own.values()) + SMOOTHING * len(vocabulary)
+            weights[lang] = {piece: (own.get(piece, 0.0) + SMOOTHING) / total for piece in vocabulary}
     words.unpersist()
     languages = sorted(weights)
     return Model(languages, {piece: np.array([weights[lang][piece] for lang in languages])

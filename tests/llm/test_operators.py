@@ -174,3 +174,14 @@ def test_forward_sum_counts_every_segmentation():
     pieces = {b"a": np.array([0.5]), b"b": np.array([0.25]), b"ab": np.array([0.125])}
     assert np.exp(language.Model(["x"], pieces).words([b"ab", b"a", b"aab"])).ravel().tolist() == pytest.approx(
         [0.25, 0.5, 0.5 * 0.25])
+
+
+def test_long_pieces_count_too(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")
+    assert len(language.load_pieces(path)) == len(bpe.read_ranks(bpe.read_bytes(path)))
+    pieces = {b"a": 0.5, b"b": 0.25, b"bababababa": 0.125}
+    model = language.Model(["x"], {piece: np.array([p]) for piece, p in pieces.items()})
+    whole, single = 0.5 * 0.125, 0.5 * (0.25 * 0.5) ** 5
+    assert np.exp(model.words([b"abababababa"])).ravel().tolist() == pytest.approx([whole + single])
+    found = language.expected_pieces(b"abababababa", pieces, language.beginnings(pieces))
+    assert found[b"bababababa"] == pytest.approx(whole / (whole + single))
