@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturelab.llm import codec, decontaminate, exact, jobs, language, simhash
-from fixturelab.llm.tables import keep_rows, materialise
+from fixturelab.llm.tables import ROW, keep_rows, materialise, with_row_key
 from fixturelab.sources.tables import read_table
 
 
@@ -24,14 +24,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of equal texts."""
-    found = exact.exact_duplicates(docs, exact.arrives_later(F.col("doc_id")))
+    docs = with_row_key(docs)
+    found = exact.exact_duplicates(docs, exact.arrives_later(F.col(ROW)), ROW)
     return keep_rows(docs, found, F.col("kept"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    found = simhash.near_duplicates(docs)
-    return keep_rows(docs, found, F.col("doc_id").eqNullSafe(F.col("component_id")))
+    docs = with_row_key(docs)
+    return keep_rows(docs, simhash.near_duplicates(docs, ROW), F.col(ROW) == F.col("component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from fixturelab.llm.tables import ROW, with_row_key
+
 REACH = 24
 LONGEST = 1024
 #: A random number per byte value, from a fixed seed.
@@ -125,14 +127,15 @@ def cut_spans(text: Column, spans: Column) -> Column:
 def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``id_col``, ``n_bytes``, ``n_removed``, ``spans`` (bytes cut) and the ``text`` that is left.
 
-    Null stays null and has no bytes.  Rows that repeat an id count as one document: if they differ,
-    a span cut from one is cut from all.
+    Null stays null and has no bytes.  Every row is a document of its own, also if it shares its id
+    or has none; those without come last.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = with_row_key(df.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text")), "own_id")
+    docs = docs.withColumnRenamed(ROW, "id")
     spans = (repeated_chunks(docs).groupBy("id")
              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumnRenamed("id", "_id"))
-    joined = docs.join(spans.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")), "left")
+    joined = docs.join(spans.hint("shuffle_hash"), F.col("id") == F.col("_id"), "left")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return joined.select(F.col("id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+    return joined.select(F.col("own_id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                          F.coalesce(removed, F.lit(0)).alias("n_removed"), "spans",
                          cut_spans(F.col("text"), F.col("spans")).alias("text"))

@@ -150,7 +150,9 @@ def same_bytes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     asked = pairs.select("text_sha256", F.explode(F.array("old_id", "new_id")).alias("id"))
     # Hashing the few ids spares a sort of the texts, and costs the same share of any table size.
-    found = (texts.join(asked.hint("shuffle_hash"), "id").groupBy("text_sha256")
+    # An id can stand for several texts; only the one that was asked for counts.
+    found = (texts.join(asked.hint("shuffle_hash"), "id")
+             .where(F.sha2(normalised(F.col("text")), 256) == F.col("text_sha256")).groupBy("text_sha256")
              .agg((F.min(normalised(F.col("text"))) != F.max(normalised(F.col("text")))).alias("differ"))
              .where("differ"))
     return pairs.join(found, "text_sha256", "left_anti")

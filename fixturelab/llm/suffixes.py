@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from fixturelab.llm.chunks import smallest
-from fixturelab.llm.tables import materialise
+from fixturelab.llm.tables import ROW, materialise, with_row_key
 
 MATCH = 100
 PIECE = 24
@@ -191,9 +191,10 @@ def repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A byte is removed if a 100-byte string that covers it also starts earlier: in a document with a
     smaller id, or further up in the same one.  Null counts as empty, and a null id comes last.
-    Rows that repeat an id count as one document.
+    Every row is a document of its own, also if it shares its id or has none.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = with_row_key(df.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text")), "own_id")
+    docs = docs.withColumnRenamed(ROW, "id")
     border = docs.agg(F.percentile_approx("id", FIRST_SHARE)).first()[0] or 0
     early = F.coalesce(F.col("id") <= border, F.lit(False))
     levels, first = add_batch([], docs.where(early))
@@ -224,5 +225,5 @@ def repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pa.array(rows, pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
                                          "kept_sha256": pa.string(), "spans": pa.list_(span)}))
 
-    joined = docs.join(spans.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")), "left")
-    return joined.select(F.col("id").alias(id_col), cut("text", "hits").alias("r")).select(id_col, "r.*")
+    joined = docs.join(spans.hint("shuffle_hash"), F.col("id") == F.col("_id"), "left")
+    return joined.select(F.col("own_id").alias(id_col), cut("text", "hits").alias("r")).select(id_col, "r.*")

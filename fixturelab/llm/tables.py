@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fixturelab.session import shared_dir
 from fixturelab.sources.sinks import write_table
 
+ROW = "_row"
+
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the cluster's shared folder and return it read back.
@@ -18,15 +20,24 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, shared_dir(df.sparkSession, name))
 
 
-def keep_rows(docs: DataFrame, decided: DataFrame, kept: Column, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id ``decided`` does not keep, with all columns as they are.
+def with_row_key(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``df`` with a column ``ROW``: a number of its own for every row, in the order of the ids, null last.
+
+    Ids that are all there and all different are that number already.  Otherwise rows are numbered
+    in sorted order and stored, so that every later read sees the same numbers.
+    """
+    if df.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        return df.withColumn(ROW, F.col(id_col))
+    order = F.col(id_col).asc_nulls_last()
+    # The text's hash spreads the rows of one id, or of none, over several tasks.
+    spread = df.withColumn(ROW, F.xxhash64(text_col)).repartitionByRange(order, ROW).sortWithinPartitions(order, ROW)
+    return materialise(spread.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def keep_rows(docs: DataFrame, decided: DataFrame, kept: Column) -> DataFrame:
+    """``docs`` without the rows that ``decided`` does not keep, and without the row key that both have.
 
-    Only the ids to drop are joined, and their stored size lets Spark choose how.  Rows that repeat
-    both id and text stay once.
+    Only the keys to drop are joined, and their stored size lets Spark choose how.
     """
-    decided = materialise(decided.select(F.col(id_col).alias("_id"), kept.alias("_kept")), "decided")
-    drop = materialise(decided.where(~F.col("_kept")).select("_id").distinct(), "dropped")
-    left = docs.join(drop, docs[id_col].eqNullSafe(drop["_id"]), "left_anti")
-    if decided.where("_kept").groupBy("_id").count().where("count > 1").isEmpty():
-        return left
-    return left.dropDuplicates([id_col, "text"])
+    drop = materialise(decided.where(~kept).select(ROW), "dropped")
+    return docs.join(drop, ROW, "left_anti").drop(ROW)
