@@ -16,8 +16,13 @@ from fixturelab.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or without a letter, whose language cannot be told."""
+    """Drop documents without text or without a letter, whose language cannot be told.
+
+    Where no document teaches a language, all others stay.
+    """
     model = language.fit(docs.where(~jobs.held_out()), jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
     found = language.language_column(F.col("text"), model)["lang_pred"]
     return docs.where(found != language.UNKNOWN)
 

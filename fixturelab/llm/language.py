@@ -206,8 +206,21 @@ def fit(labelled: DataFrame, path: str, id_col: str = "doc_id", text_col: str =
                              for piece in (weights[languages[0]] if languages else ())})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null."""
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(_LETTERS.search((t.as_py() or "").lower())) for t in texts], pa.bool_())
+
+    return search(text)
+
+
 def language_column(text: Column, model: Model) -> Column:
-    """A struct of ``lang_pred`` and ``score`` (0 to 1); ``und`` and 0 for null or a text without a letter."""
+    """A struct of ``lang_pred`` and ``score`` (0 to 1); ``und`` and 0 for null or a text without a letter.
+
+    A model that has learnt no language gives ``und`` and 0 for every text.
+    """
     sent = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -36,3 +36,9 @@ def test_repeats_are_cut_from_their_own_row_only(shared_ids):
     found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in suffixes.repeated_bytes(shared_ids).collect())
     assert found == sorted([(0, len(A), len(A)), (0, len(B), 0), (1, len(A), 0), (2, len(C), 0), (2, len(C), len(C)),
                             (2, 18, 0), (3, len(C), len(C)), (4, 0, 0)])
+
+
+def test_documents_stay_if_no_language_can_be_learnt(spark, tokenizers_dir):
+    docs = spark.createDataFrame([(1, "Plain words", None, "s"), (None, "é", "fr", "s"), (3, "12 !?", None, "s"),
+                                  (4, None, "en", "s")], SCHEMA)
+    assert {r.text for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {"Plain words", "é"}
