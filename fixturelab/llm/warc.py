@@ -115,15 +115,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per row of ``pages(page_id, url, html)``; return the captures, stored.
 
     Of equal payloads, the page with the smallest id holds the payload and the others revisit it.
-    Null html is an empty payload.  A null id never holds a payload for others.
+    Null html is an empty payload.  A null id never holds a payload for others.  Pages that share an
+    id, or have none, are told apart by their payloads.
     """
     digest = F.sha1(F.coalesce("html", F.lit("")))
     digests = pages.select("page_id", digest.alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = materialise(digests.join(first, "digest").where("not (page_id <=> refers_to) and refers_to is not null")
-                           .select(F.col("page_id").alias("id"), "refers_to").distinct(), "revisits")
-    marked = pages.select("page_id", "url", "html").join(
-        revisits.hint("shuffle_hash"), F.col("page_id").eqNullSafe(F.col("id")), "left").drop("id")
+                           .select(F.col("page_id").alias("id"), F.col("digest").alias("payload"), "refers_to").distinct(), "revisits")
+    marked = pages.select("page_id", "url", "html", digest.alias("digest")).join(
+        revisits.hint("shuffle_hash"), F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("payload")),
+        "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def captures():

@@ -185,3 +185,15 @@ def test_long_pieces_count_too(tokenizers_dir):
     assert np.exp(model.words([b"abababababa"])).ravel().tolist() == pytest.approx([whole + single])
     found = language.expected_pieces(b"abababababa", pieces, language.beginnings(pieces))
     assert found[b"bababababa"] == pytest.approx(whole / (whole + single))
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    # Made-up pages: two without an id and two with the same id, one copy in each pair.
+    pages = [(None, "http://a.org/", "A"), (None, "http://b.org/", "B"), (1, "http://c.org/", "A"),
+             (2, "http://d.org/", "D"), (3, "http://e.org/", "D"), (3, "http://f.org/", "F"), (0, "http://g.org/", "G"),
+             (3, "http://h.org/", "G")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    captures = warc.write_archives(df, warc.archive_folder(df, "archives"))
+    rows = sorted((r.url[7], r.record_type, r.refers_to) for r in warc.read_captures(captures).collect())
+    assert rows == [("a", "revisit", 1), ("b", "response", None), ("c", "response", None), ("d", "response", None),
+                    ("e", "revisit", 2), ("f", "response", None), ("g", "response", None), ("h", "revisit", 0)]
