@@ -35,7 +35,7 @@ def words_of(text: str) -> list[bytes]:
 class SuffixAutomaton:
     """Generalised suffix automaton over words, with the items behind every window."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.window = window
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -46,14 +46,16 @@ class SuffixAutomaton:
         self.vocabulary = {w for _, words in items for w in words}
         self.shortest = min((len(w) for _, w in items if w), default=window)
         self.shortest = min(self.shortest, window)
-        # Per state whose passages include a window: its length and items.
+        # Per state whose passages include a window: its length and the items that have a name.
         self.windows: dict[int, dict[int, set[str]]] = {}
         for item, words in items:
             size, state = min(window, len(words)), 0
             for i, word in enumerate(words):
                 state = self.next[state][word]
                 if i + 1 >= size:
-                    self.windows.setdefault(self._holding(state, size), {}).setdefault(size, set()).add(item)
+                    named = self.windows.setdefault(self._holding(state, size), {}).setdefault(size, set())
+                    if item is not None:
+                        named.add(item)
 
     def _add(self, length: int, following: dict[bytes, int], link: int) -> int:
         self.next.append(following)
@@ -91,7 +93,7 @@ class SuffixAutomaton:
         return state
 
     def scan(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
-        """Merged spans of hit words and the items whose windows occur."""
+        """Merged spans of hit words and the named items whose windows occur."""
         spans, items = [], set()
         known = bytes(map(self.vocabulary.__contains__, words))
         for run in re.finditer(rb"\x01{%d,}" % self.shortest, known):
@@ -148,7 +150,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, found_col: str = "found",
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item; an item of
     fewer words counts as one window and an item without words not at all.  Null texts have no
-    words.  Spans count words from 0.  Items must not be null to be named; their order is by text.
+    words.  Spans count words from 0.  The words of an item with a null id are hit like any other, but
+    the list of items, which is in text order, leaves it out, and so does any count of that list.
     The automaton is sent to every worker, so items are taken in blocks of about ``block_words``
     words; each further block is one more pass over the table.
     """
@@ -160,7 +163,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, found_col: str = "found",
     df = df.withColumn(found_col, F.lit(None).cast(FOUND))
     for i in range(blocks):
         rows = benchmark.where(block == i).select(F.col(item_col).cast("string"), item_text_col).collect()
-        items = [(item, words_of(text)) for item, text in rows if item is not None and text]
+        items = [(item, words_of(text)) for item, text in rows if text]
         automaton = spark.sparkContext.broadcast(SuffixAutomaton(items, window))
         df = df.withColumn(found_col, _scan_column(F.col(text_col), F.col(found_col), automaton))
         if i + 1 < blocks:

@@ -46,7 +46,10 @@ def document_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that lie in passages of benchmark items, and which items those are."""
+    """Per document, the words that lie in passages of benchmark items, and which items those are.
+
+    ``n_items`` counts items with an id only, so a document can be contaminated with 0 items.
+    """
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     benchmark = read_table(spark, data_dir, "benchmark", ["item_id", "text"])
     found = decontaminate.find_passages(docs, benchmark).select("doc_id", "found.*")

@@ -197,3 +197,10 @@ def test_pages_that_share_an_id_keep_their_payloads(spark):
     rows = sorted((r.url[7], r.record_type, r.refers_to) for r in warc.read_captures(captures).collect())
     assert rows == [("a", "revisit", 1), ("b", "response", None), ("c", "response", None), ("d", "response", None),
                     ("e", "revisit", 2), ("f", "response", None), ("g", "response", None), ("h", "revisit", 0)]
+
+
+@pytest.mark.parametrize("block_words", [2, 1000])
+def test_benchmark_items_without_an_id_are_hit_but_not_named(spark, odd_docs, block_words):
+    items = spark.createDataFrame([(None, "dog sat"), ("b", "the mat")], "item_id string, text string")
+    rows = {r.doc_id: r.found for r in decontaminate.find_passages(odd_docs, items, block_words=block_words).collect()}
+    assert rows[1].n_hit == 4 and rows[1]["items"] == ["b"] and rows[6].n_hit == 0
