@@ -129,8 +129,18 @@ def _sharded(shards: int) -> list[Column]:
     return [digest.alias("digest"), F.pmod(F.xxhash64(digest), F.lit(shards)).alias("shard")]
 
 
-def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
-    """The groups of a new batch that the snapshot may hold."""
+def dealt_out(groups: DataFrame, shards: int, parts: int) -> DataFrame:
+    """The digests of a new batch by shard, and within each shard in ``parts`` of about equal size."""
+    part = F.pmod(F.xxhash64("text_sha256", F.lit(1)), F.lit(parts)).cast("int")
+    return groups.select("text_sha256", *_sharded(shards), part.alias("part"))
+
+
+def screen(groups: DataFrame, filters: DataFrame, shards: int, parts: int = 1) -> DataFrame:
+    """The groups of a new batch that the snapshot may hold.
+
+    A batch can be far larger than the snapshot, so every shard's small filter is repeated for
+    ``parts`` tasks, which share the shard's digests.
+    """
 
     def ask(filter_rows: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if filter_rows.empty or rows.empty:
@@ -138,8 +148,9 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
         built = tuple(filter_rows[["seed", "segment", "segments", "slots"]].iloc[0])
         return rows.loc[ask_filter(built, rows["digest"].to_numpy()), ["text_sha256"]]
 
-    asked = groups.select("text_sha256", *_sharded(shards))
-    maybe = filters.groupBy("shard").cogroup(asked.groupBy("shard")).applyInPandas(ask, "text_sha256 string")
+    asked = dealt_out(groups, shards, parts).groupBy("shard", "part")
+    filters = filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    maybe = filters.groupBy("shard", "part").cogroup(asked).applyInPandas(ask, "text_sha256 string")
     return groups.join(maybe, "text_sha256", "left_semi")
 
 
@@ -173,7 +184,8 @@ def exact_duplicates(df: DataFrame, is_new: Column, id_col: str = "doc_id", text
     old = materialise(text_groups(keys.where("not is_new")), "snapshot")
     new = text_groups(keys.where("is_new"))
     shards = -(-old.count() // KEYS_PER_SHARD) or 1
-    maybe = screen(new, snapshot_filters(old, shards), shards)
+    parts = -(-keys.where("is_new").count() // (shards * KEYS_PER_SHARD)) or 1
+    maybe = screen(new, snapshot_filters(old, shards), shards, parts)
     pairs = old.alias("o").join(maybe.alias("n"), "text_sha256").select(
         "text_sha256", F.col("o.best.id").alias("old_id"), F.col("n.best.id").alias("new_id"),
         F.greatest("o.best", "n.best").alias("both_best"), (F.col("o.size") + F.col("n.size")).alias("both_size"))

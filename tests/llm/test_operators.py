@@ -204,3 +204,12 @@ def test_benchmark_items_without_an_id_are_hit_but_not_named(spark, odd_docs, bl
     items = spark.createDataFrame([(None, "dog sat"), ("b", "the mat")], "item_id string, text string")
     rows = {r.doc_id: r.found for r in decontaminate.find_passages(odd_docs, items, block_words=block_words).collect()}
     assert rows[1].n_hit == 4 and rows[1]["items"] == ["b"] and rows[6].n_hit == 0
+
+
+def test_a_large_batch_is_shared_out_against_a_small_snapshot(spark):
+    texts = spark.range(1000).select(F.sha2(F.col("id").cast("string"), 256).alias("text_sha256"))
+    old = texts.limit(5).localCheckpoint()
+    sizes = [r["count"] for r in exact.dealt_out(texts, 1, 4).groupBy("shard", "part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 400
+    found = {r.text_sha256 for r in exact.screen(texts, exact.snapshot_filters(old, 1), 1, 4).collect()}
+    assert {r.text_sha256 for r in old.collect()} <= found and len(found) < 50
