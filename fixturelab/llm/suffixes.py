@@ -1,6 +1,6 @@
-"""Every repeated 100-byte string of a corpus, found with a family of sampled suffix arrays.
+"""Every repeated 100-byte string of a corpus, found by hashed anchors.
 
-A suffix array of all bytes would be many times the corpus, so suffixes are sampled: of the byte
+A suffix array of all bytes would be many times the corpus, so places are sampled instead: of the byte
 strings of length ``PIECE`` inside a 100-byte window, the one with the smallest hash is its anchor.
 Equal windows have equal anchors at equal places, so two documents can share a window only where
 their arrays hold the same anchor.  One anchor serves a run of neighbouring windows, its stretch.
