@@ -208,7 +208,7 @@ def test_benchmark_items_without_an_id_are_hit_but_not_named(spark, odd_docs, bl
 
 def test_a_large_batch_is_shared_out_against_a_small_snapshot(spark):
     texts = spark.range(1000).select(F.sha2(F.col("id").cast("string"), 256).alias("text_sha256"))
-    old = texts.limit(5).localCheckpoint()
+    old = texts.orderBy("text_sha256").limit(5)
     sizes = [r["count"] for r in exact.dealt_out(texts, 1, 4).groupBy("shard", "part").count().collect()]
     assert len(sizes) == 4 and max(sizes) < 400
     found = {r.text_sha256 for r in exact.screen(texts, exact.snapshot_filters(old, 1), 1, 4).collect()}
