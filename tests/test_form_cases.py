@@ -73,9 +73,9 @@ def test_same_day_games_are_not_history(spark):
     apps = form.team_appearances(spark.createDataFrame(games, SCHEMA))
     stats = form.window_stats(apps, form.history_probes(apps), with_ids=True)
     rows = {(r["team"], r["date"], r["scope"]): r["games"] for r in form.recent_games(stats).collect()}
-    assert ("Wren", D(2024, 5, 1), "all") not in rows
-    assert rows[("Wren", D(2024, 5, 2), "all")] == 4
-    assert rows[("Wren", D(2024, 5, 2), "home")] == 4
+    assert ("Wren", D(2024, 5, 1), "All") not in rows
+    assert rows[("Wren", D(2024, 5, 2), "All")] == 4
+    assert rows[("Wren", D(2024, 5, 2), "Home")] == 4
 
 
 def test_segments_do_not_change_windows(spark):
@@ -112,6 +112,6 @@ def test_windows_reach_back_across_many_sparse_segments(spark):
     single = {(r["team"], r["date"], r["scope"]): list(r["match_ids"]) for r in
               form.recent_games(form.window_stats(apps, probes, segment=lambda d: F.lit(0), with_ids=True)).collect()}
     assert yearly == single
-    last = yearly[("Lark", D(2019, 9, 1), "all")]
+    last = yearly[("Lark", D(2019, 9, 1), "All")]
     assert len(last) == 20 and last[0] == 20190 and last[-1] == 20091
-    assert yearly[("Lark", D(2019, 9, 1), "home")] == [20190, 20180, 20170, 20160, 20150]
+    assert yearly[("Lark", D(2019, 9, 1), "Home")] == [20190, 20180, 20170, 20160, 20150]

@@ -103,7 +103,7 @@ def test_family_search_and_leaderboard(spark, data_root, tmp_path):
             "lgbm": {"n_estimators": [2], "learning_rate": [0.1], "max_depth": [-1], "num_leaves": [31]},
             "cat": {"iterations": [2], "learning_rate": [0.1], "depth": [2]}}
     folder = os.path.join(data_root, "sf0.001")
-    board = modeling.train_outcome_model(spark, folder, tiny, k=2, model_path=str(tmp_path / "model")).collect()
+    board = modeling.train_outcome_model(spark, folder, str(tmp_path / "model"), grids=tiny, k=2).collect()
     assert len(board) == 28
     for fam in tiny:
         mine = [r for r in board if r["family"] == fam]

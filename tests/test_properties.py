@@ -34,9 +34,9 @@ def _brute_force(rows):
         games.append((away, d, mid, False))
     out = {}
     for team, date in {(t, d) for t, d, _, _ in games}:
-        for scope, n in (("all", 20), ("home", 5), ("away", 5)):
+        for scope, n in (("All", 20), ("Home", 5), ("Away", 5)):
             mine = [(d, m) for t, d, m, is_home in games if t == team and d < date
-                    and (scope == "all" or (scope == "home") == is_home)]
+                    and (scope == "All" or (scope == "Home") == is_home)]
             mine.sort(reverse=True)
             window = mine[:n]
             if len(window) >= 3:
