@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturelab.llm import chunks, codec, decontaminate, exact, hilbert, language, simhash, suffixes, token_counts, warc
+from fixturelab.llm import (
+    chunks, codec, decontaminate, exact, hilbert, language, mixing, simhash, suffixes, token_counts, warc)
+from fixturelab.llm.tables import ROW
 from fixturelab.sources.tables import read_table
 
 SHARDS = 8
@@ -99,3 +101,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes covered by 100-byte strings that already occur earlier in the corpus."""
     return suffixes.repeated_bytes(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix with source weights 5, 2 and 1 takes of every document, in words."""
+    made = mixing.mix(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+    taken = made.pieces.groupBy(ROW).agg(F.sum("n_words").alias("taken"))
+    return made.documents.join(taken, ROW, "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
