@@ -23,7 +23,7 @@ BLOCK_WORDS = 512
 SHARD_BLOCKS = 4096
 # Shards that one task draws, and rows of a source that are packed together.
 SHARDS_PER_TASK = 16
-PACKED_ROWS = 100_000
+PACKED_ROWS = 10_000
 # A recipe of this many sources takes about 10 MB on the driver and in each drawing task.
 MOST_SOURCES = 100_000
 ROUNDS = 4
