@@ -436,3 +436,96 @@ PARTITIONED_SINK_SQL = ("WITH clean AS (" + CLEAN_MATCHES_SQL.replace("WITH ", "
                         "SELECT c.*, d.country FROM clean c LEFT JOIN divisions d USING (div)")
 
 CSV_EXPORT_SQL = CLEAN_MATCHES_SQL
+
+DATED_GAMES_CTE = TYPED + """,
+games AS (
+  SELECT DISTINCT match_id, div, season, match_date AS date, home_team, away_team, home_goals, away_goals, full_time_result
+  FROM typed WHERE match_date IS NOT NULL
+)"""
+
+LEAGUE_POSITIONS_SQL = "WITH " + DATED_GAMES_CTE + """,
+sides AS (
+  SELECT div, season, date, home_team AS team, home_goals AS gf, away_goals AS ga, full_time_result = 'H' AS won, full_time_result
+  FROM games
+  UNION ALL
+  SELECT div, season, date, away_team, away_goals, home_goals, full_time_result = 'A', full_time_result FROM games
+),
+counted AS (SELECT * FROM sides WHERE full_time_result IN ('H', 'D', 'A') AND gf IS NOT NULL AND ga IS NOT NULL),
+days AS (SELECT DISTINCT div, season, date FROM sides),
+tables AS (
+  SELECT d.div, d.season, d.date, c.team, count(*) AS played,
+         sum(CASE WHEN won THEN 3 WHEN full_time_result = 'D' THEN 1 ELSE 0 END) AS points, sum(gf - ga) AS gd, sum(gf) AS gf
+  FROM days d JOIN counted c ON c.div = d.div AND c.season = d.season AND c.date < d.date
+  GROUP BY d.div, d.season, d.date, c.team
+),
+placed AS (SELECT *, rank() OVER (PARTITION BY div, season, date ORDER BY points DESC, gd DESC, gf DESC) AS position FROM tables),
+answers AS (
+  SELECT s.div, s.season, s.team, s.date, coalesce(p.played, 0) AS played, coalesce(p.points, 0) AS points,
+         coalesce(p.gd, 0) AS goal_difference, p.position
+  FROM (SELECT DISTINCT div, season, team, date FROM sides) s LEFT JOIN placed p USING (div, season, team, date)
+)
+SELECT div, season, team, date, CAST(played AS BIGINT), CAST(points AS BIGINT), CAST(goal_difference AS BIGINT),
+       CAST(position AS INTEGER),
+       CAST(lag(position) OVER (PARTITION BY div, season, team ORDER BY date) - position AS INTEGER) AS change
+FROM answers"""
+
+HEAD_TO_HEAD_SQL = "WITH " + DATED_GAMES_CTE + """,
+met AS (SELECT *, CASE full_time_result WHEN 'H' THEN home_team WHEN 'A' THEN away_team END AS winner
+        FROM games WHERE full_time_result IN ('H', 'D', 'A'))
+SELECT g.match_id, g.date, g.home_team, g.away_team, count(m.match_id) AS meetings,
+       count(*) FILTER (WHERE m.winner = g.home_team) AS home_wins,
+       count(*) FILTER (WHERE m.full_time_result = 'D') AS draws,
+       count(*) FILTER (WHERE m.winner = g.away_team) AS away_wins, max(m.date) AS last_meeting
+FROM games g LEFT JOIN met m ON m.date < g.date
+  AND least(m.home_team, m.away_team) = least(g.home_team, g.away_team)
+  AND greatest(m.home_team, m.away_team) = greatest(g.home_team, g.away_team)
+GROUP BY g.match_id, g.date, g.home_team, g.away_team"""
+
+CALIBRATION_REPORT_SQL = "WITH " + PICKS_CTE + """,
+rated AS (SELECT *, 1 / AVG_BETH + 1 / AVG_BETD + 1 / AVG_BETA AS whole FROM ev
+          WHERE full_time_result IS NOT NULL AND AVG_BETH > 0 AND AVG_BETD > 0 AND AVG_BETA > 0),
+cases AS (
+  SELECT model_version, 'model' AS source, p_home AS p, full_time_result = 'H' AS hit FROM rated
+  UNION ALL SELECT model_version, 'model', p_draw, full_time_result = 'D' FROM rated
+  UNION ALL SELECT model_version, 'model', p_away, full_time_result = 'A' FROM rated
+  UNION ALL SELECT model_version, 'market', 1 / AVG_BETH / whole, full_time_result = 'H' FROM rated
+  UNION ALL SELECT model_version, 'market', 1 / AVG_BETD / whole, full_time_result = 'D' FROM rated
+  UNION ALL SELECT model_version, 'market', 1 / AVG_BETA / whole, full_time_result = 'A' FROM rated
+)
+SELECT model_version, source, CAST(least(floor(CAST(round(p, 4) AS DECIMAL(9,4)) * 10), 9) AS INTEGER) AS bin,
+       count(*) AS predictions, avg(p) AS mean_probability, avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS actual_rate
+FROM cases GROUP BY 1, 2, 3"""
+
+BOOKMAKER_COMPARISON_SQL = "WITH " + ODDS_LONG_CTE + ", " + BOOKMAKER_NAMES_CTE + """,
+seasons AS (SELECT season, count(DISTINCT match_id) AS matches FROM match_rows GROUP BY season),
+full_quotes AS (
+  SELECT q.*, o.season, s.MAX_BETH, s.MAX_BETD, s.MAX_BETA
+  FROM quotes q JOIN one_row o USING (match_id) JOIN summary s USING (match_id) WHERE h > 0 AND d > 0 AND a > 0
+)
+SELECT q.bookmaker, q.season, n.name, count(*) AS quotes, count(*) / any_value(s.matches) AS coverage,
+       avg(1 / h + 1 / d + 1 / a - 1) AS mean_margin,
+       sum(CAST(h = MAX_BETH AS INTEGER) + CAST(d = MAX_BETD AS INTEGER) + CAST(a = MAX_BETA AS INTEGER)) / (3 * count(*)) AS best_share
+FROM full_quotes q JOIN seasons s USING (season) JOIN book_names n ON n.code = q.bookmaker
+GROUP BY q.bookmaker, q.season, n.name"""
+
+RESULTS_AUDIT_SQL = "WITH " + TYPED + r""",
+raw AS (SELECT r.*, t.match_date AS day, t.home_goals AS hg, t.away_goals AS ag, """ + " + ".join(
+    f"CAST(r.{c} IS NOT NULL AND t.{c} IS NULL AS INTEGER)" for c in COUNT_COLUMNS) + r""" AS bad_counts
+  FROM match_rows r POSITIONAL JOIN typed t),
+one AS (SELECT * FROM raw QUALIFY row_number() OVER (PARTITION BY match_id) = 1),
+prices AS (UNPIVOT (SELECT match_id, COLUMNS('^odds_') FROM one) ON COLUMNS('^odds_') INTO NAME col VALUE v),
+bad AS (SELECT match_id, count(*) AS n FROM prices
+        WHERE NOT regexp_full_match(v, '([0-9]+\.?[0-9]*|\.[0-9]+)') GROUP BY match_id),
+shared AS (SELECT div, match_date, home_team, away_team FROM one WHERE match_date IS NOT NULL
+           GROUP BY ALL HAVING count(*) > 1),
+row_counts AS (SELECT source_file, count(*) AS n FROM match_rows GROUP BY source_file)
+SELECT o.source_file, any_value(c.n) AS row_count, any_value(c.n) - count(*) AS repeated_rows,
+       count(*) FILTER (WHERE day IS NULL) AS undated,
+       count(*) FILTER (WHERE full_time_result IS NULL OR full_time_result NOT IN ('H', 'D', 'A')) AS unresolved,
+       count(*) FILTER (WHERE full_time_result IN ('H', 'D', 'A')
+                        AND full_time_result != CASE WHEN hg > ag THEN 'H' WHEN hg < ag THEN 'A' WHEN hg = ag THEN 'D' END) AS contradictory,
+       CAST(sum(bad_counts) AS BIGINT) AS bad_counts, CAST(sum(coalesce(b.n, 0)) AS BIGINT) AS bad_prices,
+       count(s.div) AS shared_keys
+FROM one o JOIN row_counts c USING (source_file) LEFT JOIN bad b USING (match_id)
+LEFT JOIN shared s USING (div, match_date, home_team, away_team)
+GROUP BY o.source_file"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixturelab.operators import cleaning
 from fixturelab.plans.results import result_bookmakers
 from fixturelab.session import shared_dir
-from fixturelab.sources import landed, pages, sinks
+from fixturelab.sources import countries, landed, pages, sinks
 from fixturelab.sources.tables import read_table
 
 UNION_COLUMNS = ("div", "match_date", "home_team", "away_team", "home_goals", "away_goals", "full_time_result",
@@ -78,6 +78,14 @@ def csv_tolerant_scan(spark: SparkSession, data_dir: str, quarantine_path: str |
     return report
 
 
+def country_results(spark: SparkSession, data_dir: str, store: str | None = None,
+                    rejected_path: str | None = None) -> DataFrame:
+    """Results of all landed files from one stored table per country; lines that are too long are set aside."""
+    store = store or shared_dir(spark, "country-results")
+    countries.land_results(_landed(spark, data_dir), store, rejected_path or shared_dir(spark, "rejected-lines"))
+    return countries.stored_results(spark, store).select(*countries.RESULT_COLUMNS)
+
+
 def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded results and newly landed season files in one table by column name."""
     loaded = read_table(spark, data_dir, "match_rows").select(

@@ -67,7 +67,8 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
+def field(name: str) -> Column:
+    """A line's value under a header name; null if it is empty or missing."""
     idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
     value = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at(F.col("fields"), F.greatest(idx, F.lit(1))))
     return F.nullif(value, F.lit(""))
@@ -76,7 +77,7 @@ def _field(name: str) -> Column:
 def bind_columns(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Data lines bound to wanted header names; long lines and all-null lines are left out."""
     data = lines.where((F.col("line_no") > 1) & (F.size("fields") <= F.size("header")))
-    bound = data.select("path", "line_no", *[_field(src).alias(dst) for src, dst in columns])
+    bound = data.select("path", "line_no", *[field(src).alias(dst) for src, dst in columns])
     any_value = F.lit(False)
     for _, dst in columns:
         any_value = any_value | F.col(dst).isNotNull()
