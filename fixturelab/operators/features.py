@@ -65,10 +65,10 @@ def match_features(probes: DataFrame, history: DataFrame, locations: DataFrame,
 
 
 def model_table(featured: DataFrame, id_col: str = "match_id", date_col: str = "match_date",
-                result_col: str | None = "full_time_result") -> DataFrame:
-    """The model-ready projection: keys, result, odds summaries and the 31 numeric features."""
+                result_col: str | None = "full_time_result", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model-ready projection: keys, result, odds summaries, the 31 numeric features and ``keep``."""
     cols = [F.col(id_col), F.col(date_col).alias("date"), "div", "home_team", "away_team"]
     if result_col:
         cols.append(F.col(result_col).alias("FTR"))
-    cols += [*ODDS_COLUMNS, *NUMERIC_FEATURES]
+    cols += [*ODDS_COLUMNS, *NUMERIC_FEATURES, *keep]
     return featured.select(*cols)
