@@ -118,6 +118,14 @@ def profit_summary(stake: float = 1.0) -> list[Column]:
     ]
 
 
+def strategy_row(name: str, bets: str, profit: str, stake: float) -> Column:
+    """A strategy's bets, mean unit profit (null without bets) and total profit from columns that hold
+    its number of bets and summed unit profit."""
+    mean = F.col(profit).cast("double") / F.col(bets)
+    return F.struct(F.lit(name).alias("strategy"), F.col(bets).alias("bets"), F.when(F.col(bets) > 0, mean).alias("mean_profit"),
+                    (F.coalesce(F.col(profit).cast("double"), F.lit(0.0)) * stake).alias("total_profit"))
+
+
 def backtest_summary(versions: DataFrame, bets: DataFrame, stake: float = 1.0) -> DataFrame:
     """One row per version in ``versions``: bets, mean profit (null without bets), total (0 without)."""
     agg = bets.groupBy("model_version").agg(*profit_summary(stake))
@@ -128,47 +136,38 @@ def backtest_summary(versions: DataFrame, bets: DataFrame, stake: float = 1.0) -
     )
 
 
-def classification_report(picked: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def classification_report(picked: DataFrame) -> DataFrame:
     """Per version: precision, recall, F1 and support per class, macro and weighted means, accuracy.
 
-    Only the (version, actual, predicted) counts are shuffled; the metrics are computed from that
-    tiny confusion table.
+    One grouped pass counts, per version, each class's hits, picks and results; all rows of the
+    report are arithmetic on that single row.
     """
-    group = keys or ["model_version"]
-    conf = picked.groupBy(*group, F.col("full_time_result").alias("actual"), F.col("pick").alias("predicted")).count()
-    labels = F.array(*[F.lit(x) for x in ("A", "D", "H")])
-    per_label = (
-        conf.select(*group, F.explode(labels).alias("label"), "actual", "predicted", "count")
-        .groupBy(*group, "label").agg(
-            F.sum(F.when((F.col("actual") == F.col("label")) & (F.col("predicted") == F.col("label")), F.col("count"))
-                  .otherwise(0)).alias("tp"),
-            F.sum(F.when(F.col("predicted") == F.col("label"), F.col("count")).otherwise(0)).alias("pred"),
-            F.sum(F.when(F.col("actual") == F.col("label"), F.col("count")).otherwise(0)).alias("support"),
-            F.sum("count").alias("total"),
-        )
-    )
-    precision = F.when(F.col("pred") > 0, F.col("tp") / F.col("pred")).otherwise(0.0)
-    recall = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
-    metrics = per_label.select(*group, "label", precision.alias("precision"), recall.alias("recall"),
-                               "support", "tp", "total")
-    metrics = metrics.withColumn(
-        "f1", F.when(F.col("precision") + F.col("recall") > 0,
-                     2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0))
-    classes = metrics.select(*group, "label", "precision", "recall", "f1", F.col("support").cast("bigint"))
-    summary = metrics.groupBy(*group).agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum("support").alias("n"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-        F.sum("tp").alias("hits"), F.max("total").alias("total"),
-    )
-    macro = summary.select(*group, F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
-                           F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("n").cast("bigint").alias("support"))
-    weighted = summary.select(*group, F.lit("weighted avg").alias("label"),
-                              (F.col("wp") / F.col("n")).alias("precision"), (F.col("wr") / F.col("n")).alias("recall"),
-                              (F.col("wf") / F.col("n")).alias("f1"), F.col("n").cast("bigint").alias("support"))
-    accuracy = summary.select(*group, F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
-                              F.lit(None).cast("double").alias("recall"), (F.col("hits") / F.col("total")).alias("f1"),
-                              F.col("total").cast("bigint").alias("support"))
-    return classes.unionByName(macro).unionByName(weighted).unionByName(accuracy)
+    actual, labels = F.col("full_time_result"), ("A", "D", "H")
+    counts = picked.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if((F.col("pick") == x) & (actual == x)).alias(f"hits_{x}") for x in labels],
+        *[F.count_if(F.col("pick") == x).alias(f"picks_{x}") for x in labels],
+        *[F.count_if(actual == x).alias(f"support_{x}") for x in labels])
+
+    def ratio(over: Column, under: Column) -> Column:
+        return F.when(under > 0, over / under).otherwise(0.0)
+
+    rates = counts.select("*", *[ratio(F.col(f"hits_{x}"), F.col(f"picks_{x}")).alias(f"precision_{x}") for x in labels],
+                          *[ratio(F.col(f"hits_{x}"), F.col(f"support_{x}")).alias(f"recall_{x}") for x in labels])
+    rates = rates.select("*", *[ratio(2 * F.col(f"precision_{x}") * F.col(f"recall_{x}"), F.col(f"precision_{x}") + F.col(f"recall_{x}"))
+                                .alias(f"f1_{x}") for x in labels])
+    support = sum((F.col(f"support_{x}") for x in labels), F.lit(0))
+    hits = sum((F.col(f"hits_{x}") for x in labels), F.lit(0))
+
+    def row(label: str, precision: Column, recall: Column, f1: Column, n: Column) -> Column:
+        return F.struct(F.lit(label).alias("label"), precision.cast("double").alias("precision"), recall.cast("double").alias("recall"),
+                        f1.alias("f1"), n.cast("bigint").alias("support"))
+
+    def means(label: str, weight) -> Column:
+        total = sum((weight(x) for x in labels), F.lit(0))
+        return row(label, *[sum((F.col(f"{m}_{x}") * weight(x) for x in labels), F.lit(0.0)) / total for m in ("precision", "recall", "f1")], support)
+
+    rows = [row(x, *[F.col(f"{m}_{x}") for m in ("precision", "recall", "f1", "support")]) for x in labels]
+    rows += [means("macro avg", lambda x: F.lit(1)), means("weighted avg", lambda x: F.col(f"support_{x}")),
+             row("accuracy", F.lit(None), F.lit(None), hits / F.col("total"), F.col("total"))]
+    return rates.select("model_version", F.inline(F.array(*rows)))

@@ -90,7 +90,7 @@ def clean_matches(raw: DataFrame, bookmakers: list[Bookmaker], ordered: bool = T
         return typed_matches(raw, bookmakers)
     wanted = {"match_id", "div", "match_date", "home_team", "away_team", "full_time_result", "div_name", "season",
               *COUNT_COLUMNS, *_price_columns(bookmakers)}
-    dated = raw.select(*[c for c in raw.columns if c in wanted], parse_day_first_date(F.col("match_date")).alias("__date"))
+    dated = select_present(raw, sorted(wanted)).withColumn("__date", parse_day_first_date(F.col("match_date")))
     return typed_matches(newest_first(dated, "__date"), bookmakers)
 
 

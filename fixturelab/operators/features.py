@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturelab.operators import form, geo
+from fixturelab.operators.cleaning import project_rename
 
 # Feature suffixes by form_profile column; the window sizes are part of the stored names.
 FEATURE_SUFFIXES = (
@@ -67,8 +68,7 @@ def match_features(probes: DataFrame, history: DataFrame, locations: DataFrame,
 def model_table(featured: DataFrame, id_col: str = "match_id", date_col: str = "match_date",
                 result_col: str | None = "full_time_result", keep: tuple[str, ...] = ()) -> DataFrame:
     """The model-ready projection: keys, result, odds summaries, the 31 numeric features and ``keep``."""
-    cols = [F.col(id_col), F.col(date_col).alias("date"), "div", "home_team", "away_team"]
+    names = {id_col: id_col, date_col: "date", **{c: c for c in ("div", "home_team", "away_team")}}
     if result_col:
-        cols.append(F.col(result_col).alias("FTR"))
-    cols += [*ODDS_COLUMNS, *NUMERIC_FEATURES, *keep]
-    return featured.select(*cols)
+        names[result_col] = "FTR"
+    return project_rename(featured, names | {c: c for c in (*ODDS_COLUMNS, *NUMERIC_FEATURES, *keep)})

@@ -141,8 +141,33 @@ def quote_array(bookmakers: list[Bookmaker]) -> Column:
     return F.filter(F.array(*quotes), lambda q: q.isNotNull()).cast(quote_type)
 
 
-# Prices are averaged in integer millionths, which is exact for up to six decimals.
+# Prices are averaged in integer millionths, which is exact for up to six decimals and this size.
 PRICE_UNITS = 1_000_000
+LARGEST_PLAIN_PRICE = 1e9
+# Other prices are summed as decimals.
+EXACT_PRICE = "decimal(30,12)"
+
+
+def mean_price(prices: Column) -> Column:
+    """Mean of an array of prices, rounded half up to two decimals; null without any.
+
+    Up to 12 decimals and 18 digits before them count exactly; a larger price gives null.
+    """
+    n = F.size(prices)
+
+    def whole_units(u: Column) -> Column:
+        return F.when(F.abs(u - F.rint(u)) < 1e-6, F.rint(u).try_cast("bigint"))
+
+    # A price that is no whole number of units, or too large to tell, makes the total null.
+    units = F.transform(F.transform(prices, lambda p: p * float(PRICE_UNITS)), whole_units)
+    total = F.when(F.array_max(prices) < LARGEST_PLAIN_PRICE, F.aggregate(units, F.lit(0).cast("bigint"), lambda a, u: a + u))
+    fast = F.floor(total / (n * (PRICE_UNITS // 100)) + 0.5)
+    exact = F.aggregate(prices, F.lit(0).cast(EXACT_PRICE), lambda a, p: F.try_add(a, p.try_cast(EXACT_PRICE)).try_cast(EXACT_PRICE))
+    # Half up in whole steps: the remainder leaves a number that divides evenly.
+    count = n.cast("decimal(5,0)")
+    doubled = exact * F.lit(200).cast("decimal(3,0)") + count
+    whole = (doubled - doubled % (count * 2)) / (count * 2)
+    return F.when(n > 0, F.coalesce(fast, whole.try_cast("bigint")) / 100.0)
 
 
 def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
@@ -154,7 +179,7 @@ def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
 
     Each price text is read once, with -1 for text that is no number.  Later projections drop
     unusable triples, take counts, sums and maxima, and name the first column (in priority order)
-    that offered each maximum.  An outcome with a price beyond the integers has no average.
+    that offered each maximum.
     """
     if not bookmakers:
         return df.select("*", *[F.lit(None).cast("double").alias(f"AVG_BET{o}") for o in OUTCOMES],
@@ -174,19 +199,13 @@ def with_odds_summary(df: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
         prices = F.array(*[F.col(b.column(o)) for b in bookmakers])
         stats += [prices.alias(f"__p_{o}"), F.array_max(prices).alias(f"MAX_BET{o}")]
     summed = read.select(*base, *usable).select(*base, *stats)
-    average, offered = [], []
+    means, offered = [], []
     for o in OUTCOMES:
-        units = F.transform(F.array_compact(f"__p_{o}"), lambda p: F.round(p * float(PRICE_UNITS)).try_cast("bigint"))
-        total = F.aggregate(units, F.lit(0).cast("bigint"), lambda a, b: F.try_add(a, b))
-        average.append(F.struct(F.size(F.array_compact(f"__p_{o}")).alias("n"), total.alias("total")).alias(f"__s_{o}"))
+        means.append(mean_price(F.array_compact(f"__p_{o}")).alias(f"AVG_BET{o}"))
         columns = F.array(*[F.lit(b.column(o)) for b in bookmakers])
         place = F.array_position(F.col(f"__p_{o}"), F.col(f"MAX_BET{o}"))
         offered.append(F.when(F.col(f"MAX_BET{o}").isNotNull(), F.element_at(columns, place.cast("int"))).alias(f"MAX_BET{o}_COMP"))
-    out = summed.select(*base, *average, *[f"MAX_BET{o}" for o in OUTCOMES], *offered)
-    step = PRICE_UNITS // 100
-    means = [F.when(F.col(f"__s_{o}.n") > 0, F.floor(F.col(f"__s_{o}.total") / (F.col(f"__s_{o}.n") * step) + 0.5) / 100.0)
-             .alias(f"AVG_BET{o}") for o in OUTCOMES]
-    return out.select(*base, *means, *[f"MAX_BET{o}" for o in OUTCOMES], *[f"MAX_BET{o}_COMP" for o in OUTCOMES])
+    return summed.select(*base, *means, *[f"MAX_BET{o}" for o in OUTCOMES], *offered)
 
 
 def match_quotes(matches: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:

@@ -37,10 +37,14 @@ def test_text_prices_drop_the_quote_and_missing_prices_are_skipped(spark):
     assert got[4]["MAX_BETH"] == 2.675
 
 
-def test_price_beyond_the_integers_leaves_no_average(spark):
-    got = _summary(spark, [(5, "99999999999999", "3.40", "1.5", "2.10", "3.50", None, None, None, None)])[5]
-    assert (got["AVG_BETH"], got["AVG_BETD"], got["AVG_BETA"]) == (None, 3.45, 1.5)
-    assert (got["MAX_BETH"], got["MAX_BETH_COMP"]) == (99999999999999.0, "odds_b365_h")
+def test_averages_are_exact_for_many_decimals_and_large_prices(spark):
+    got = _summary(spark, [(5, "99999999999999", "3.40", "2.0049999", "2.10", "3.50", None, None, None, None),
+                           (6, "1.0000001", "2.00499999999", "1e9", "1.0099999", "2.005", "2", None, None, None),
+                           (7, "1.0000001", "2.00499999999", "3", "1.0099999", "2.005", "2", None, None, None)])
+    assert (got[5]["AVG_BETH"], got[5]["AVG_BETD"], got[5]["AVG_BETA"]) == (50000000000000.55, 3.45, 2.0)
+    assert (got[5]["MAX_BETH"], got[5]["MAX_BETH_COMP"]) == (99999999999999.0, "odds_b365_h")
+    assert (got[6]["AVG_BETH"], got[6]["AVG_BETD"]) == (1.01, 2.01)  # the triple with a text price is left out
+    assert (got[7]["AVG_BETH"], got[7]["AVG_BETD"], got[7]["AVG_BETA"]) == (1.01, 2.0, 2.5)
 
 
 def test_matches_are_typed_newest_first(spark):

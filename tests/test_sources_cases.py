@@ -70,6 +70,28 @@ def test_headers_bind_by_name_and_bad_lines(spark):
     assert [(r["path"], r["line_no"]) for r in rejected.collect()] == [("C/Two/24_25.csv", 4)]
 
 
+def test_one_file_is_read_by_header(spark):
+    files = _files(spark, [
+        (1, "C/full.csv", dt.datetime(2024, 1, 1), b"Home,Away\nOld,B\n"),
+        (2, "C/full.csv", dt.datetime(2024, 2, 1), b"Away,Home,HG\r\nB,A,2\r\nD\r\n,,3\r\nB,A,2,over\r\n"),
+    ])
+    rows = landed.csv_scan(files, "C/full.csv", ["Home", "Away", "Res"]).collect()
+    assert sorted(map(tuple, rows)) == [("C/full.csv", 2, "A", "B", None), ("C/full.csv", 3, None, "D", None)]
+
+
+def test_country_pages_and_files_still_to_fetch(spark):
+    index = '<a href="a.php">\n Aland Football Results</a><a href="b.php">Bland Football Results</a><a href="c.php">Contact</a>'
+    df = _pages(spark, [(1, "https://example.com/d/p.php", index),
+                        (2, "https://example.com/d/a.php", '<a href="f/2425/E0.csv">Top</a><a href="f/2324/E0.csv">Top</a>'),
+                        (3, "https://example.com/d/b.php", '<a href="new/B.csv">CSV</a><a href="new/B.csv">CSV</a>')])
+    assert sorted((r.country, r.url) for r in pages.country_index(df).collect()) == [
+        ("Aland", "https://example.com/d/a.php"), ("Bland", "https://example.com/d/b.php")]
+    landed_paths = spark.createDataFrame([("Aland/Top/23_24.csv",), ("Bland/full.csv",)], "path string")
+    pending = pages.pending_files(pages.discover_season_files(df), landed_paths).collect()
+    assert sorted((r.country, r.target, r.url) for r in pending) == [
+        ("Aland", "Top/24_25.csv", "https://example.com/d/f/2425/E0.csv"), ("Bland", "full.csv", "https://example.com/d/new/B.csv")]
+
+
 def test_latest_landing_wins(spark):
     files = _files(spark, [
         (1, "C/One/24_25.csv", dt.datetime(2024, 1, 1), b"<html>error</html>\n"),
@@ -137,6 +159,10 @@ def test_partitioned_sink_reads_back_and_replaces_only_written_partitions(spark,
     back = source_jobs.partitioned_sink(spark, folder, out_path=path)
     rows = back.collect()
     assert len(rows) == spark.read.parquet(f"{folder}/match_rows.parquet").count()
+    # Each country's folder is its combined table.
+    country = sinks.read_country(spark, path, back, "Eastmarch").collect()
+    assert_same_rows(country, [r for r in rows if r["country"] == "Eastmarch"])
+    assert len({r["div"] for r in country}) > 1
     one = back.where((F.col("div") == "E0") & (F.col("season") == "24_25"))
     # Materialised first: the layout is rewritten while it is the source of these rows.
     changed = spark.createDataFrame(one.withColumn("home_team", F.lit("changed")).collect(), back.schema)
