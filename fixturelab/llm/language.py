@@ -7,6 +7,7 @@ single segmentation is chosen.  A text belongs to the language under which its w
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -76,6 +77,37 @@ def expected_pieces(word: bytes, weights: dict[bytes, float], begun: set[bytes])
     return out
 
 
+class PieceTree:
+    """The pieces as a tree, byte by byte, in two short arrays.
+
+    The children of all nodes share one array: each node has its own shift, chosen so that no two
+    children meet, and a slot names the node it belongs to.
+    """
+
+    def __init__(self, nodes: dict[bytes, int]):
+        children: dict[int, list[tuple[int, int]]] = {}
+        for node, i in nodes.items():
+            if node:
+                children.setdefault(nodes[node[:-1]], []).append((node[-1], i))
+        room = 4 * len(nodes) + 512
+        self.shift = np.zeros(len(nodes) + 1, np.int32)
+        self.parent, self.child = np.zeros(room, np.int32), np.zeros(room, np.int32)
+        # Three quarters stay free, so a few random shifts find room for any node; the largest go first.
+        taken, places = bytearray(room), random.Random(0)
+        for node, own in sorted(children.items(), key=lambda item: -len(item[1])):
+            shift = places.randrange(room - 256)
+            while any(taken[shift + byte] for byte, _ in own):
+                shift = places.randrange(room - 256)
+            self.shift[node] = shift
+            for byte, i in own:
+                taken[shift + byte], self.parent[shift + byte], self.child[shift + byte] = 1, node, i
+
+    def follow(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The child of each node for a byte, 0 where it has none."""
+        at = self.shift[node] + byte
+        return np.where(self.parent[at] == node, self.child[at], 0)
+
+
 class Model:
     """Piece probabilities per language, and the scores of words met so far."""
 
@@ -85,11 +117,9 @@ class Model:
         begun = beginnings(pieces) | {b""}
         nodes = {node: i for i, node in enumerate([*sorted(begun), *sorted(pieces.keys() - begun)], 1)}
         self.going_on = len(begun)
-        self.following = np.zeros((len(begun) + 1, 256), np.int32)
+        self.tree = PieceTree(nodes)
         self.weights = np.zeros((len(nodes) + 1, len(languages)))
         for node, i in nodes.items():
-            if node:
-                self.following[nodes[node[:-1]], node[-1]] = i
             if node in pieces:
                 self.weights[i] = pieces[node]
         self._forget()
@@ -114,7 +144,7 @@ class Model:
             for i in range(n):
                 row, node = np.arange(len(at)), np.ones(len(at), np.int32)
                 for j in range(i, n):
-                    node = self.following[node, letters[row, j]]
+                    node = self.tree.follow(node, letters[row, j])
                     row, node = row[node > 0], node[node > 0]
                     reached[j + 1, row] += reached[i, row] * self.weights[node]
                     row, node = row[node <= self.going_on], node[node <= self.going_on]
