@@ -211,7 +211,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int =
                                               "source string, source_no int, source_size long, target double")
     # At most MOST_SOURCES rows.
     sized = sized.join(F.broadcast(table.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    slots = draw_slots(docs, plan, block_words, shard_blocks, seed)
+    # Spark takes the slots for as few as the tasks that draw them, and would broadcast them all.
+    slots = draw_slots(docs, plan, block_words, shard_blocks, seed).hint("merge")
     pieces = packed(sized, block_words, sum(r.rows for r in recipe)).join(slots, ["source_no", "block"])
     taken = F.least("n_words", F.col("keep") - F.col("before"))
     return Mix(sized, pieces.where("before < keep").select(
