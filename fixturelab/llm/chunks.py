@@ -2,8 +2,9 @@
 
 A gear hash rolls over the bytes of a text.  A chunk ends where the hash is the smallest within
 ``REACH`` bytes on both sides, which depends on nearby bytes only: after an insertion the cuts fall
-into step again, and equal passages give equal chunks wherever they stand.  Chunks are compared by
-128-bit digest, and every chunk but the first of its kind is cut from its document.
+into step again, and equal passages give equal chunks wherever they stand.  Chunks end between
+characters and are compared by 128-bit digest.  Runs of neighbouring chunks that all occur earlier are
+cut from a document if they are long enough to be a passage and not just a phrase, or are all of its text.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from fixturelab.llm.tables import ROW, with_row_key
 
 REACH = 24
 LONGEST = 1024
+#: Repeated runs of fewer bytes are ordinary phrases and stay.
+SHORTEST_RUN = 120
 #: A random number per byte value, from a fixed seed.
 GEAR = np.random.default_rng(0x6EA7).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -47,7 +50,7 @@ def smallest(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def chunk_ends(data: bytes) -> np.ndarray:
-    """End offsets of the chunks; no chunk is longer than ``LONGEST`` bytes."""
+    """End offsets of the chunks, all between characters; no chunk is longer than about ``LONGEST`` bytes."""
     n = len(data)
     if not n:
         return np.zeros(0, np.int64)
@@ -61,7 +64,11 @@ def chunk_ends(data: bytes) -> np.ndarray:
     gaps = np.diff(edges)
     if gaps.max() > LONGEST:
         edges = np.concatenate([np.arange(a, b, LONGEST) for a, b in zip(edges, edges[1:])] + [[n]])
-    return edges[1:].astype(np.int64)
+    # A character of UTF-8 has at most three bytes after its first.
+    later = np.append(np.frombuffer(data, np.uint8) & 0xC0 == 0x80, False)
+    for _ in range(3):
+        edges = edges + later[edges]
+    return np.unique(edges[1:]).astype(np.int64)
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -104,22 +111,35 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     return chunks.withColumn("place", order).where("repeat or place > 1").select("id", "start", "end")
 
 
-def cut_spans(text: Column, spans: Column) -> Column:
-    """The text without the given byte spans; a character cut in two is dropped."""
+def long_runs(spans: list[dict], size: int, shortest: int = SHORTEST_RUN) -> list[dict]:
+    """Neighbouring spans joined, without runs below ``shortest`` bytes unless one is the whole text."""
+    runs: list[dict] = []
+    for span in spans:
+        if runs and runs[-1]["end"] == span["start"]:
+            runs[-1]["end"] = span["end"]
+        else:
+            runs.append(dict(span))
+    return [r for r in runs if r["end"] - r["start"] >= min(shortest, size)]
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+
+def cut_runs(text: Column, spans: Column) -> Column:
+    """A struct of the ``spans`` cut, the bytes ``n_removed`` and the ``text`` that is left."""
+
+    @F.arrow_udf("spans array<struct<start:int,end:int>>, n_removed long, text string")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for text, removed in zip(texts, cuts):
-            text, removed = text.as_py(), removed.as_py()
-            if text and removed:
+        for text, repeated in zip(texts, found):
+            text, repeated, runs = text.as_py(), repeated.as_py(), []
+            if text and repeated:
                 data, at, kept = text.encode(), 0, []
-                for span in removed:
-                    kept.append(data[at:span["start"]])
-                    at = span["end"]
-                text = b"".join([*kept, data[at:]]).decode(errors="ignore")
-            out.append(text)
-        return pa.array(out, pa.string())
+                runs = long_runs(repeated, len(data))
+                for run in runs:
+                    kept.append(data[at:run["start"]])
+                    at = run["end"]
+                text = b"".join([*kept, data[at:]]).decode()
+            out.append({"spans": runs, "n_removed": sum(r["end"] - r["start"] for r in runs), "text": text})
+        span = pa.struct({"start": pa.int32(), "end": pa.int32()})
+        return pa.array(out, pa.struct({"spans": pa.list_(span), "n_removed": pa.int64(), "text": pa.string()}))
 
     return cut(text, spans)
 
@@ -135,7 +155,6 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = (repeated_chunks(docs).groupBy("id")
              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumnRenamed("id", "_id"))
     joined = docs.join(spans.hint("shuffle_hash"), F.col("id") == F.col("_id"), "left")
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return joined.select(F.col("own_id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                         F.coalesce(removed, F.lit(0)).alias("n_removed"), "spans",
-                         cut_spans(F.col("text"), F.col("spans")).alias("text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return (joined.select(F.col("own_id").alias(id_col), size.alias("n_bytes"), cut_runs(F.col("text"), F.col("spans")).alias("r"))
+            .select(id_col, "n_bytes", "r.n_removed", "r.spans", "r.text"))

@@ -7,6 +7,7 @@ single segmentation is chosen.  A text belongs to the language under which its w
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterable
 from functools import lru_cache
@@ -25,8 +26,9 @@ from fixturelab.llm import bpe
 DOCUMENTS_PER_LANGUAGE = 400
 ROUNDS = 2
 SMOOTHING = 0.01
-LONGEST_WORD = 40
 UNKNOWN = "und"
+#: Bytes after which forward sums are rescaled, before they get too small for a float.
+RESCALED_EVERY = 24
 MAX_WORDS = 300_000
 PARTS_AT_ONCE = 100_000
 TEXTS_AT_ONCE = 300
@@ -49,31 +51,36 @@ def load_beginnings(path: str) -> set[bytes]:
 
 
 def runs_of_letters(text: str) -> list[bytes]:
-    """Lower-cased words as bytes after a blank; very long ones are cut into equal lengths."""
-    return [b" " + word[i:i + LONGEST_WORD].encode() for word in _LETTERS.findall(text.lower())
-            for i in range(0, len(word), LONGEST_WORD)]
+    """Lower-cased words as bytes after a blank, whole however long they are."""
+    return [b" " + word.encode() for word in _LETTERS.findall(text.lower())]
 
 
 def expected_pieces(word: bytes, weights: dict[bytes, float], begun: set[bytes]) -> dict[bytes, float]:
     """How often each piece occurs in ``word``, averaged over all segmentations by probability.
 
-    ``begun`` has the ``beginnings`` of the pieces.
+    ``begun`` has the ``beginnings`` of the pieces.  Sums are kept as logarithms, so a word may be of any length.
     """
-    n, arcs = len(word), []
+    n = len(word)
+    ending: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
     for i in range(n):
         for j in range(i + 1, n + 1):
             if p := weights.get(word[i:j]):
-                arcs.append((i, j, p))
+                ending[j].append((i, p))
             if word[i:j] not in begun:
                 break
-    before, after = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-    for i, j, p in sorted(arcs, key=lambda arc: arc[1]):
-        before[j] += before[i] * p
-    for i, j, p in reversed(arcs):
-        after[i] += p * after[j]
+    before = [0.0] + [-math.inf] * n
+    for j in range(1, n + 1):
+        if reached := [(before[i], p) for i, p in ending[j] if before[i] > -math.inf]:
+            top = max(log for log, _ in reached)
+            before[j] = top + math.log(sum(math.exp(log - top) * p for log, p in reached))
+    # How probable it is that a segmentation has a border at each place.
+    border = [0.0] * n + [1.0]
     out: dict[bytes, float] = {}
-    for i, j, p in arcs:
-        out[word[i:j]] = out.get(word[i:j], 0.0) + before[i] * p * after[j] / before[n]
+    for j in range(n, 0, -1):
+        for i, p in ending[j] if border[j] else ():
+            share = border[j] * p * math.exp(before[i] - before[j])
+            border[i] += share
+            out[word[i:j]] = out.get(word[i:j], 0.0) + share
     return out
 
 
@@ -117,6 +124,7 @@ class Model:
         begun = beginnings(pieces) | {b""}
         nodes = {node: i for i, node in enumerate([*sorted(begun), *sorted(pieces.keys() - begun)], 1)}
         self.going_on = len(begun)
+        self.longest = max(map(len, pieces), default=0)
         self.tree = PieceTree(nodes)
         self.weights = np.zeros((len(nodes) + 1, len(languages)))
         for node, i in nodes.items():
@@ -132,25 +140,33 @@ class Model:
     def words(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word under every language: the forward sum over segmentations.
 
-        Words of one length advance together, byte by byte.
+        Words of one length advance together, byte by byte.  Only the places that the longest piece can
+        reach are held, and sums are rescaled on the way, so a word may be of any length.
         """
         out = np.zeros((len(words), len(self.languages)))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for n in np.unique(lengths).tolist():
             at = np.flatnonzero(lengths == n)
             letters = np.frombuffer(b"".join([words[i] for i in at.tolist()]), np.uint8).reshape(-1, n)
-            reached = np.zeros((n + 1, len(at), len(self.languages)))
+            held = min(n, self.longest) + 1
+            reached = np.zeros((held, len(at), len(self.languages)))
             reached[0] = 1
             for i in range(n):
+                here = reached[i % held].copy()
+                reached[i % held] = 0
+                if i and i % RESCALED_EVERY == 0:
+                    out[at] += np.log(here)
+                    reached /= here
+                    here[:] = 1
                 row, node = np.arange(len(at)), np.ones(len(at), np.int32)
                 for j in range(i, n):
                     node = self.tree.follow(node, letters[row, j])
                     row, node = row[node > 0], node[node > 0]
-                    reached[j + 1, row] += reached[i, row] * self.weights[node]
+                    reached[(j + 1) % held, row] += here[row] * self.weights[node]
                     row, node = row[node <= self.going_on], node[node <= self.going_on]
                     if not len(row):
                         break
-            out[at] = np.log(reached[n])
+            out[at] += np.log(reached[n % held])
         return out
 
     def _learn(self, parts: list[str]) -> None:

@@ -12,6 +12,7 @@ tasks do no harm.  Paths go through Arrow's file systems and may lie in any stor
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import json
@@ -52,18 +53,24 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record_id(page_id: int | None, digest: str) -> str:
+    """Names a record by page and payload, so pages that share an id, or have none, get records of their own."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit with the same HTTP head and no payload."""
+    digest = payload_digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+            f"WARC-Record-ID: {record_id(page_id, digest)}", f"WARC-Date: {date}",
             f"WARC-Target-URI: {''.join((url or '').splitlines())}",
-            f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response",
+            f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}"]
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{refers_to}>"]
+                 f"WARC-Refers-To: {record_id(refers_to, digest)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -116,8 +123,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of equal payloads, the page with the smallest id holds the payload and the others revisit it.
     Null html is an empty payload.  A null id never holds a payload for others.  Pages that share an
-    id, or have none, are told apart by their payloads.
+    id, or have none, are told apart by their payloads.  Records are dated when the writing starts.
     """
+    date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     digest = F.sha1(F.coalesce("html", F.lit("")))
     digests = pages.select("page_id", digest.alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -135,7 +143,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     page_id, url = page_id.as_py(), url.as_py()
                     if out is None:
                         name, out = _create(folder, "warc.gz")
-                    member = gzip.compress(record(page_id, url, (html.as_py() or "").encode(), refers_to.as_py()), 5, mtime=0)
+                    member = gzip.compress(record(page_id, url, (html.as_py() or "").encode(), refers_to.as_py(), date), 5, mtime=0)
                     out.write(member)
                     yield url_key(url), page_id, name, at, len(member)
                     at += len(member)
@@ -248,7 +256,7 @@ def read_captures(captures: DataFrame) -> DataFrame:
                     if refers_to is None and payload_digest(found["payload"]) != digest:
                         raise ValueError(f"damaged record at {offset} of {archive}")
                     yield (page_id, int(found["http"]["Content-Length"]), digest, fields["WARC-Type"],
-                           int(refers_to[len("<urn:page:"):-1]) if refers_to else None, fields.get("WARC-Target-URI"))
+                           int(refers_to.split(":")[2]) if refers_to else None, fields.get("WARC-Target-URI"))
 
         yield from _batches(records(), names, kinds)
 

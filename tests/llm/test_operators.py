@@ -161,6 +161,25 @@ def test_archives_give_every_page_back(spark):
     assert warc.read_captures(warc.look_up(df.where("page_id = 5").select("url"), index)).count() == 2
 
 
+def test_chunks_end_between_characters_and_phrases_stay(spark):
+    # Made-up texts: a long passage in Chinese characters that two documents share, and a short common phrase.
+    passage = "".join(chr(0x4E00 + i * i % 5003) for i in range(400))
+    phrase = "as everybody in the town had known for years"
+    texts = [passage, f"前{phrase} one" + passage[5:] + "後", f"Some say, {phrase}, that it rains", f"Others hold, {phrase}, that it snows"]
+    rows = chunks.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(len(r.text.encode()) == r.n_bytes - r.n_removed for r in rows)
+    assert {r.doc_id: r.n_removed > 900 for r in rows} == {0: False, 1: True, 2: False, 3: False}
+    assert [r.text for r in sorted(rows) if r.doc_id > 1] == texts[2:]
+
+
+def test_records_carry_a_date_and_an_id_of_their_own():
+    # Made-up payloads of two pages that share an id.
+    fields = [warc.parse_record(warc.record(7, "http://a.org/", p, None, "2024-05-02T10:00:00Z"))["fields"] for p in (b"x", b"y")]
+    assert {f["WARC-Date"] for f in fields} == {"2024-05-02T10:00:00Z"} and len({f["WARC-Record-ID"] for f in fields}) == 2
+    revisit = warc.parse_record(warc.record(8, "http://b.org/", b"x", 7, "2024-05-02T10:00:00Z"))["fields"]
+    assert revisit["WARC-Refers-To"] == fields[0]["WARC-Record-ID"]
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, data_root, tokenizers_dir):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
     held = F.col("doc_id") % 4 == 2
@@ -187,6 +206,15 @@ def test_long_pieces_count_too(tokenizers_dir):
     assert found[b"bababababa"] == pytest.approx(whole / (whole + single))
 
 
+def test_words_of_any_length_are_summed_whole():
+    pieces = {b"a": 0.5, b"b": 0.25, b"ab": 0.125}
+    word, steps = b"ab" * 3000, 3000
+    logs = language.Model(["x"], {piece: np.array([p]) for piece, p in pieces.items()}).words([word, word[:-1]])
+    assert logs.ravel().tolist() == pytest.approx([steps * np.log(0.25), (steps - 1) * np.log(0.25) + np.log(0.5)])
+    found = language.expected_pieces(word, pieces, language.beginnings(pieces))
+    assert found == pytest.approx({b"a": steps / 2, b"b": steps / 2, b"ab": steps / 2})
+
+
 def test_pages_that_share_an_id_keep_their_payloads(spark):
     # Made-up pages: two without an id and two with the same id, one copy in each pair.
     pages = [(None, "http://a.org/", "A"), (None, "http://b.org/", "B"), (1, "http://c.org/", "A"),

@@ -42,3 +42,14 @@ def test_documents_stay_if_no_language_can_be_learnt(spark, tokenizers_dir):
     docs = spark.createDataFrame([(1, "Plain words", None, "s"), (None, "é", "fr", "s"), (3, "12 !?", None, "s"),
                                   (4, None, "en", "s")], SCHEMA)
     assert {r.text for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {"Plain words", "é"}
+
+
+def test_missing_labels_are_filled_with_the_language_found(spark, tokenizers_dir):
+    # Made-up documents: two labelled ones for each language, two without a label and one without letters.
+    en, de = "the cat and the dog went to the house", "der Hund und die Katze gingen nach dem Haus"
+    rows = [(i, text, lang, "s") for i, (text, lang) in enumerate([(en, "en"), (de, "de")] * 8)]
+    docs = spark.createDataFrame([*rows, (100, "the dog and the house", None, "s"), (101, "die Katze und der Hund", None, "s"),
+                                  (102, "12 !?", "en", "s")], SCHEMA)
+    left = corpus_pipeline.known_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.lang for r in left.collect()} == {r[0]: r[2] for r in rows} | {100: "en", 101: "de"}
