@@ -16,15 +16,18 @@ from fixturelab.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or without a letter, whose language cannot be told.
+    """Tell every document's language: drop those that have none, and label those that lack a label.
 
-    Where no document teaches a language, all others stay.
+    Documents without text or without a letter have no language.  The others stay, and a null ``lang``
+    becomes the language found, so that later users can choose by it.  Where no document teaches a
+    language, null labels stay null.
     """
     model = language.fit(docs.where(~jobs.held_out()), jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.language_column(F.col("text"), model)["lang_pred"]
-    return docs.where(found != language.UNKNOWN)
+    told = docs.withColumn("_told", language.language_column(F.col("text"), model)["lang_pred"])
+    return (told.where(F.col("_told") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_told"))
+            .select(*[F.col(c) for c in docs.columns]))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
