@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fixturelab.llm import bpe
+from fixturelab.llm.worker_memory import keep_only
 
 BLOCK = 1 << 16
 
@@ -47,12 +48,18 @@ def load_codec(path: str) -> Codec:
     return Codec(path)
 
 
+def own_codec(path: str) -> Codec:
+    """The codec of a worker process, which then holds no other operator's caches."""
+    keep_only(load_codec, bpe.load_transducer)
+    return load_codec(path)
+
+
 def encode_column(text: Column, path: str) -> Column:
     """Token ids of a text column as an array; null counts as empty."""
 
     @F.arrow_udf("array<bigint>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = load_codec(path)
+        codec = own_codec(path)
         return pa.array([codec.encode(t or "").tolist() for t in texts.to_pylist()], pa.list_(pa.int64()))
 
     return encode(text)
@@ -63,7 +70,7 @@ def decode_column(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        codec = load_codec(path)
+        codec = own_codec(path)
         return pa.array([None if r is None else "".join(codec.decode(r)) for r in rows.to_pylist()], pa.string())
 
     return decode(ids)
@@ -79,7 +86,7 @@ def round_trip_column(text: Column, path: str, with_ids: bool = False) -> Column
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
     def round_trip(texts: pa.Array) -> pa.Array:
-        codec, rows, kept = load_codec(path), [], []
+        codec, rows, kept = own_codec(path), [], []
         for text in texts:
             ids = codec.encode(text.as_py() or "")
             digest = hashlib.sha256()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from fixturelab.llm import bpe
+from fixturelab.llm.worker_memory import keep_only
 
 #: Labelled documents that each language is learnt from; whole texts of the first by hashed id.
 DOCUMENTS_PER_LANGUAGE = 400
@@ -29,7 +30,7 @@ SMOOTHING = 0.01
 UNKNOWN = "und"
 #: Bytes after which forward sums are rescaled, before they get too small for a float.
 RESCALED_EVERY = 24
-MAX_WORDS = 300_000
+MAX_WORDS = 150_000
 PARTS_AT_ONCE = 100_000
 TEXTS_AT_ONCE = 300
 _LETTERS = regex.compile(r"\p{L}+")
@@ -228,6 +229,7 @@ def fit(labelled: DataFrame, path: str, id_col: str = "doc_id", text_col: str =
         known = labelled.sparkSession.sparkContext.broadcast(weights)
 
         def expect(batches):
+            keep_only(load_pieces, load_beginnings)
             prior, begun = {piece: 1e-3 for piece in load_pieces(path)}, load_beginnings(path)
             for rows in batches:
                 out: dict[tuple[str, bytes], float] = {}
@@ -271,6 +273,7 @@ def language_column(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        keep_only()
         found = [f for i in range(0, len(texts), TEXTS_AT_ONCE)
                  for f in sent.value.predict_all(texts[i:i + TEXTS_AT_ONCE].to_pylist())]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturelab.llm import bpe
+from fixturelab.llm.worker_memory import keep_only
 
 CHUNK = 1 << 20
 Summary = tuple[str, int, str | None]
@@ -86,6 +87,7 @@ def count_tokens(df: DataFrame, path: str, text_col: str = "text", chunk: int =
 
     @F.arrow_udf(kind)
     def summarise(chunks: pa.Array) -> pa.Array:
+        keep_only(load_counter, bpe.load_transducer)
         counter = load_counter(path)
         rows = [counter.summary(c.as_py()) for c in chunks]
         return pa.array([dict(zip(("head", "count", "tail"), r)) for r in rows],
@@ -93,6 +95,7 @@ def count_tokens(df: DataFrame, path: str, text_col: str = "text", chunk: int =
 
     @F.arrow_udf("long")
     def total(rows: pa.Array) -> pa.Array:
+        keep_only(load_counter, bpe.load_transducer)
         counter = load_counter(path)
         return pa.array([counter.total([(p["map"]["head"], p["map"]["count"], p["map"]["tail"]) for p in r])
                          for r in rows.to_pylist()], pa.int64())

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, the tokenizer libraries and exact round trips, on small odd rows."""
 
+import functools
 import hashlib
 import os
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fixturelab.llm import (bpe, chunks, codec, decontaminate, exact, hilbert, language, simhash, suffixes, token_counts,
-                            warc)
+                            warc, worker_memory)
 from fixturelab.llm.components import connected_components
 
 
@@ -206,6 +207,18 @@ def test_long_pieces_count_too(tokenizers_dir):
     assert found[b"bababababa"] == pytest.approx(whole / (whole + single))
 
 
+def test_a_worker_keeps_the_caches_of_one_operator():
+    first, second = (functools.lru_cache(lambda x: [x]) for _ in range(2))
+    for cache in (first, second):
+        worker_memory.keep_only(cache)
+        kept = cache(1)
+        worker_memory.keep_only(cache)
+        assert cache(1) is kept
+    assert (first.cache_info().currsize, second.cache_info().currsize) == (0, 1)
+    worker_memory.keep_only()
+    assert second.cache_info().currsize == 0
+
+
 def test_words_of_any_length_are_summed_whole():
     pieces = {b"a": 0.5, b"b": 0.25, b"ab": 0.125}
     word, steps = b"ab" * 3000, 3000
