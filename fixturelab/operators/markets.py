@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixturelab.operators.odds import Bookmaker, quote_array
+from fixturelab.operators.fixtures import FIXTURE_KEY
+from fixturelab.operators.odds import Bookmaker, quote_array, with_odds_summary
 
 OUTCOME_PROBABILITIES = {"A": "p_away", "D": "p_draw", "H": "p_home"}
 
@@ -60,3 +61,28 @@ def bookmaker_comparison(matches: DataFrame, bookmakers: list[Bookmaker], names:
     return named.select("bookmaker", "season", F.coalesce("name", "bookmaker").alias("name"), "quotes",
                         (F.col("quotes") / F.col("matches")).alias("coverage"), "mean_margin",
                         (F.col("hits") / (3 * F.col("quotes"))).alias("best_share"))
+
+
+def odds_movement(listings: DataFrame, bookmakers: list[Bookmaker]) -> DataFrame:
+    """Per fixture and outcome, how the market price moved from the first listing to the last.
+
+    The market price is the average over bookmakers.  Listings without one are skipped for that
+    outcome.  The best price is the highest that any listing had, with the bookmaker's column and the
+    time at which it was first on offer.  Every listing is reduced before the shuffle.
+    """
+    prices = sorted({c for b in bookmakers for c in (b.home, b.draw, b.away)})
+    summed = with_odds_summary(listings.select(*FIXTURE_KEY, "listed_at", "fixture_id", *prices), bookmakers)
+    outcomes = F.inline(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(f"AVG_BET{o}").alias("market"), F.col(f"MAX_BET{o}").alias("top"),
+                 F.col(f"MAX_BET{o}_COMP").alias("top_column")) for o in "HDA"]))
+    time = F.struct("listed_at", "fixture_id")
+    # Of equal prices, the earliest listing is the greatest.
+    earliest_top = F.struct("top", -F.unix_micros("listed_at"), -F.col("fixture_id"))
+    moved = summed.select(*FIXTURE_KEY, "listed_at", "fixture_id", outcomes).where(F.col("market").isNotNull()).groupBy(
+        *FIXTURE_KEY, "outcome").agg(
+        F.count(F.lit(1)).alias("listings"), F.min_by("market", time).alias("first_price"), F.max_by("market", time).alias("last_price"),
+        F.max_by(F.struct("top", "top_column", "listed_at"), earliest_top).alias("best"))
+    change = F.when(F.col("first_price") != 0, F.col("last_price") / F.col("first_price") - 1)
+    return moved.select(*FIXTURE_KEY, "outcome", "listings", "first_price", "last_price", change.alias("movement"),
+                        F.col("best.top").alias("best_price"), F.col("best.top_column").alias("best_column"),
+                        F.col("best.listed_at").alias("best_listed_at"))

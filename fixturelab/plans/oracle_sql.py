@@ -529,3 +529,17 @@ SELECT o.source_file, any_value(c.n) AS row_count, any_value(c.n) - count(*) AS
 FROM one o JOIN row_counts c USING (source_file) LEFT JOIN bad b USING (match_id)
 LEFT JOIN shared s USING (div, match_date, home_team, away_team)
 GROUP BY o.source_file"""
+
+
+TEAM_NAMES_SQL = r"""
+WITH sides AS (SELECT match_id, home_team AS team FROM match_rows UNION SELECT match_id, away_team FROM match_rows),
+listed AS (SELECT home_team AS team FROM fixture_rows
+           UNION ALL SELECT away_team FROM fixture_rows WHERE away_team IS DISTINCT FROM home_team),
+spellings AS (SELECT team FROM sides UNION SELECT team FROM listed UNION SELECT team FROM team_places),
+counted AS (
+  SELECT team, (SELECT count(*) FROM sides s WHERE s.team = a.team) AS games,
+         (SELECT count(*) FROM listed l WHERE l.team = a.team) AS fixtures, team IN (SELECT team FROM team_places) AS located,
+         trim(regexp_replace(lower(nfc_normalize(team)), '\s+', ' ', 'g')) AS plain
+  FROM spellings a WHERE team IS NOT NULL)
+SELECT team, first_value(team) OVER (PARTITION BY plain ORDER BY games DESC, team) AS main_spelling, games, fixtures, located
+FROM counted"""

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from fixturelab.operators import audit, league, markets
+from fixturelab.operators import audit, league, markets, team_names
 from fixturelab.operators.odds import Bookmaker
 
 GAME = ("match_id long, div string, season string, match_date date, home_team string, away_team string, home_goals long, "
@@ -75,3 +75,36 @@ def test_every_fault_is_counted_in_its_column(spark):
     report = {r.source_file: tuple(r)[1:] for r in audit.file_report(examined).collect()}
     assert report == {"f": (7, 1, 1, 1, 1, 2, 1, 1), "g": (1, 0, 0, 0, 0, 0, 0, 1)}
     assert {r.match_id: r.reasons for r in audit.unusable_matches(examined).collect()} == {2: ["undated"], 3: ["unresolved"], 4: ["contradictory"]}
+
+
+def test_prices_are_followed_from_first_to_last_listing(spark):
+    # Made-up listings of two fixtures by two bookmakers, stored out of order.
+    def at(hour):
+        return dt.datetime(2024, 8, 1, hour)
+
+    rows = [(3, "C", "D", at(9), "3.0", None, "2.0", None, "2.5", None), (2, "A", "B", at(12), "2.2", "2.6", "3.1", "3.1", None, None),
+            (1, "A", "B", at(8), "2.0", "2.0", "3.0", "3.4", "4.0", None), (4, "A", "B", at(12), "2.6", "2.2", "3.4", "3.2", None, None)]
+    prices = ["xh", "yh", "xd", "yd", "xa", "ya"]
+    listings = spark.createDataFrame(
+        [(i, "X1", "01/08/2024", h, a, t, *p) for i, h, a, t, *p in rows],
+        "fixture_id long, div string, match_date string, home_team string, away_team string, listed_at timestamp, "
+        + ", ".join(f"{c} string" for c in prices))
+    books = [Bookmaker("x", 1, "xh", "xd", "xa"), Bookmaker("y", 2, "yh", "yd", "ya")]
+    found = {(r.home_team, r.outcome): r for r in markets.odds_movement(listings, books).collect()}
+    assert {k: (r.listings, r.first_price, r.last_price, r.best_price, r.best_column, r.best_listed_at) for k, r in found.items()} == {
+        ("A", "H"): (3, 2.0, 2.4, 2.6, "yh", at(12)), ("A", "D"): (3, 3.2, 3.3, 3.4, "yd", at(8)),
+        ("A", "A"): (1, 4.0, 4.0, 4.0, "xa", at(8)), ("C", "H"): (1, 3.0, 3.0, 3.0, "xh", at(9)),
+        ("C", "D"): (1, 2.0, 2.0, 2.0, "xd", at(9)), ("C", "A"): (1, 2.5, 2.5, 2.5, "xa", at(9))}
+    assert found["A", "H"].movement == pytest.approx(0.2) and found["A", "A"].movement == 0
+
+
+def test_spellings_of_a_team_share_the_one_in_use(spark):
+    # Made-up spellings: a stray blank, and a ring that is a character of its own.
+    matches = spark.createDataFrame([(1, "\u00c5by", "Aby"), (1, "\u00c5by", "Aby"), (2, "Aby", "\u00c5by "), (3, "\u00c5by", "Ost")],
+                                    "match_id long, home_team string, away_team string")
+    fixtures = spark.createDataFrame([("A\u030aby", "Ost"), ("A\u030aby", "A\u030aby")], "home_team string, away_team string")
+    places = spark.createDataFrame([("Aby",), ("West",)], "team string")
+    rows = {r[0]: tuple(r)[1:] for r in team_names.team_names(matches, fixtures, places).collect()}
+    main = "\u00c5by"
+    assert rows == {main: (main, 2, 0, False), "\u00c5by ": (main, 1, 0, False), "A\u030aby": (main, 0, 2, False),
+                    "Aby": ("Aby", 2, 0, True), "Ost": ("Ost", 1, 1, False), "West": ("West", 0, 0, True)}
