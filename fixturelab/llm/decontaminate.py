@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixturelab.llm.tables import materialise
+from fixturelab.llm.worker_memory import keep_only
 
 WINDOW = 10
 #: Item words per automaton (about 100 MB in a worker); larger benchmark sets take several passes.
@@ -128,6 +129,7 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
 def _scan_column(text: Column, found: Column, automaton) -> Column:
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        keep_only()
         rows = []
         for text, before in zip(texts, earlier):
             text, before = text.as_py() or "", before.as_py()
