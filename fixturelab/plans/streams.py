@@ -23,10 +23,15 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Files are taken together up to this size, so that a batch has work for all cores and the number of
+# batches does not follow the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table as a file stream: its folder's part files, or a single stored file by name."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(data_dir, name)
     if _is_directory(spark, path):
         return reader.parquet(path)

@@ -1,87 +1,62 @@
 """Each team's current form over its newest games, maintained as results stream in.
 
-State per team holds only its newest ``n`` dated games, so it is bounded however long the team's
-history; a late row enters the state only if it is among the newest ``n`` by (date, match_id).
-The state store is checkpointed, so a restart resumes without counting any row twice, and the
-sink replaces each updated team's row in a versioned table.
+Only every team's newest ``n`` dated games are kept, so what is kept is bounded however long the
+team's history; a late row counts only if it is among the newest ``n`` by (date, match_id).  Each
+micro-batch is cut to its own newest games before it meets those kept so far, and both tables are
+versioned by batch: a batch that is replayed after a restart starts from the version before it, so no
+row counts twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fixturelab.operators.form import div_half_up
 from fixturelab.streaming.versioned import VersionedTable
 
 FORM_SCHEMA = ("team string, games int, wins int, losses int, win_rate double, loss_rate double, "
                "goals_for bigint, goals_against bigint, last_date date")
-STATE_SCHEMA = "games string"
+GAME_COLUMNS = ("team", "date", "match_id", "goals_for", "goals_against", "won", "lost")
 GAMES_KEPT = 20
 
 
-def _half_up(count: int, total: int) -> float:
-    return ((200 * count + total) // (2 * total)) / 100.0
-
-
-def newest_games(games: list[list], incoming: pd.DataFrame, n: int) -> list[list]:
-    """Merge incoming games into a team's kept games and keep the newest ``n`` by (date, id)."""
-    rows = games + [
-        [str(r.date), int(r.match_id), None if pd.isna(r.goals_for) else int(r.goals_for),
-         None if pd.isna(r.goals_against) else int(r.goals_against),
-         None if pd.isna(r.won) else bool(r.won), None if pd.isna(r.lost) else bool(r.lost)]
-        for r in incoming.itertuples(index=False)
-    ]
-    rows.sort(key=lambda g: (g[0], g[1]), reverse=True)
-    return rows[:n]
+def newest_games(games: DataFrame, n: int = GAMES_KEPT) -> DataFrame:
+    """Every team's newest ``n`` games by (date, match_id); each task cuts its own rows before the shuffle."""
+    newest = Window.partitionBy("team").orderBy(F.col("date").desc(), F.col("match_id").desc())
+    return games.withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") <= n).drop("__rn")
 
 
-def form_of(team: str, games: list[list]) -> dict:
-    m = len(games)
-    wins = sum(1 for g in games if g[4] is True)
-    losses = sum(1 for g in games if g[5] is True)
-    gf = None if any(g[2] is None for g in games) else sum(g[2] for g in games)
-    ga = None if any(g[3] is None for g in games) else sum(g[3] for g in games)
-    return {"team": team, "games": m, "wins": wins, "losses": losses,
-            "win_rate": _half_up(wins, m), "loss_rate": _half_up(losses, m),
-            "goals_for": gf, "goals_against": ga, "last_date": pd.Timestamp(games[0][0]).date()}
+def form_of(games: DataFrame) -> DataFrame:
+    """One form row per team from its kept games; a goal sum is null when one of its counts is."""
+    m, wins, losses = F.count(F.lit(1)), F.count_if("won"), F.count_if("lost")
 
+    def rate(count: Column) -> Column:
+        return div_half_up(count * 100, m) / 100.0
 
-def _update(n: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        games = json.loads(state.get[0]) if state.exists else []
-        for pdf in batches:
-            games = newest_games(games, pdf, n)
-        state.update((json.dumps(games),))
-        yield pd.DataFrame([form_of(key[0], games)])
-    return update
+    def total(goals: str) -> Column:
+        return F.when(F.count(goals) == m, F.sum(goals))
 
-
-def team_form_updates(appearances: DataFrame, n: int = GAMES_KEPT) -> DataFrame:
-    """Streaming (or batch) appearances -> updated form rows of the teams touched by each batch."""
-    dated = appearances.where(F.col("date").isNotNull()).select(
-        "team", "date", "match_id", "goals_for", "goals_against", "won", "lost")
-    return dated.groupBy("team").applyInPandasWithState(
-        _update(n), outputStructType=FORM_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+    return games.groupBy("team").agg(
+        m.cast("int").alias("games"), wins.cast("int").alias("wins"), losses.cast("int").alias("losses"),
+        rate(wins).alias("win_rate"), rate(losses).alias("loss_rate"),
+        total("goals_for").alias("goals_for"), total("goals_against").alias("goals_against"),
+        F.max("date").alias("last_date"))
 
 
 def form_stream(spark: SparkSession, appearances: DataFrame, table_path: str, checkpoint: str,
                 n: int = GAMES_KEPT, available_now: bool = True):
-    """Start the stream; each batch replaces the updated teams' rows in the versioned table."""
-    table = VersionedTable(table_path)
-    updates = team_form_updates(appearances, n)
-    schema = updates.schema
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        base = table.latest_before(batch.sparkSession, schema, epoch)
-        merged = base.join(batch.select("team"), "team", "left_anti").unionByName(batch)
-        table.write(merged, epoch)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    """Start the stream; each batch writes a new version of the form table at ``table_path``, and of the
+    games it rests on beside it."""
+    table, kept = VersionedTable(table_path), VersionedTable(f"{table_path.rstrip('/')}-games")
+    dated = appearances.where(F.col("date").isNotNull()).select(*GAME_COLUMNS)
+    schema = dated.schema
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        before = kept.latest_before(batch.sparkSession, schema, epoch)
+        kept.write(newest_games(before.unionByName(batch), n), epoch)
+        table.write(form_of(kept.latest(batch.sparkSession, schema)), epoch)
+
+    writer = dated.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fixturelab.operators import cleaning, fixtures, form
+from fixturelab.plans import streams
 from fixturelab.streaming import fixture_upsert, team_form
 from fixturelab.streaming.versioned import VersionedTable
 from oracle import assert_same_rows, data_dir
@@ -49,3 +50,24 @@ def test_team_form_stream_equals_batch(spark):
 
     got = VersionedTable(f"{work}/table").latest(spark, _parse_datatype_string(team_form.FORM_SCHEMA)).collect()
     assert_same_rows(got, duck_rows(oracle_sql.STREAM_TEAM_FORM_SQL, data_dir("sf0.001")))
+
+
+def test_team_form_takes_files_together_and_counts_no_row_twice_after_a_restart(spark):
+    # Made-up games: one file each, the last one landing later with an older date.
+    work = tempfile.mkdtemp(prefix="tr-")
+    schema = ("match_id long, div string, match_date string, home_team string, away_team string, home_goals string, "
+              "away_goals string, full_time_result string, div_name string, season string")
+    games = [(i, "E0", f"{i + 2:02d}/08/2024", "Ash", "Birch", "2", "1", "H", "One", "24_25") for i in range(4)]
+
+    def land(game):
+        spark.createDataFrame([game], schema).coalesce(1).write.mode("append").parquet(f"{work}/match_rows.parquet")
+
+    for game in games:
+        land(game)
+    first = {r.team: r for r in streams.stream_team_form(spark, work, f"{work}/out").collect()}
+    assert VersionedTable(f"{work}/out/table").versions(spark) == [0]
+    assert (first["Ash"].games, first["Ash"].wins, first["Birch"].losses) == (4, 4, 4)
+    land((9, "E0", "01/08/2024", "Birch", "Ash", "3", "0", "H", "One", "24_25"))
+    again = {r.team: r for r in streams.stream_team_form(spark, work, f"{work}/out").collect()}
+    assert (again["Ash"].games, again["Ash"].wins, again["Ash"].goals_for, again["Ash"].win_rate) == (5, 4, 8, 0.8)
+    assert str(again["Ash"].last_date) == "2024-08-05"
