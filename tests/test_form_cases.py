@@ -115,3 +115,10 @@ def test_windows_reach_back_across_many_sparse_segments(spark):
     last = yearly[("Lark", D(2019, 9, 1), "All")]
     assert len(last) == 20 and last[0] == 20190 and last[-1] == 20091
     assert yearly[("Lark", D(2019, 9, 1), "Home")] == [20190, 20180, 20170, 20160, 20150]
+
+
+def test_no_window_is_summed_game_by_game(spark):
+    """Only running totals and single earlier rows are read, so the cost of a row does not grow with the window."""
+    apps = form.team_appearances(spark.createDataFrame(ASH_GAMES, SCHEMA))
+    plan = form.form_profile(form.window_stats(apps, form.history_probes(apps)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RangeFrame" not in plan
