@@ -117,8 +117,25 @@ def test_windows_reach_back_across_many_sparse_segments(spark):
     assert yearly[("Lark", D(2019, 9, 1), "Home")] == [20190, 20180, 20170, 20160, 20150]
 
 
-def test_no_window_is_summed_game_by_game(spark):
+@pytest.mark.parametrize("values", [
+    form.form_profile,
+    form.league_changes,
+], ids=["form_profile", "league_change"])
+def test_no_window_is_summed_game_by_game(spark, values):
     """Only running totals and single earlier rows are read, so the cost of a row does not grow with the window."""
     apps = form.team_appearances(spark.createDataFrame(ASH_GAMES, SCHEMA))
-    plan = form.form_profile(form.window_stats(apps, form.history_probes(apps)))._jdf.queryExecution().optimizedPlan().toString()
-    assert "RangeFrame" not in plan
+    plan = values(form.window_stats(apps, form.history_probes(apps)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame" in plan and "RangeFrame" not in plan
+
+
+def test_home_games_count_however_long_ago(spark):
+    """Three home games, then only away games for 24 years: the home window still holds the three."""
+    games = [(i, D(1990, 5, 1 + i), "89_90", "E1", "Rook", f"S{i}", 2, 0, "H", 0, 0) for i in range(3)]
+    games += [(100 + 2 * y + k, D(1991 + y, 3 + k, 1), "s", "E1", f"T{k}", "Rook", 1, 0, "H", 0, 0)
+              for y in range(24) for k in range(2)]
+    apps = form.team_appearances(spark.createDataFrame(games, SCHEMA))
+    probes = spark.createDataFrame([("Rook", D(2015, 1, 1))], "team string, date date")
+    rows = {r["scope"]: list(r["match_ids"]) for r in
+            form.recent_games(form.window_stats(apps, probes, with_ids=True)).collect()}
+    assert rows["Home"] == [2, 1, 0]
+    assert rows["Away"] == [147, 146, 145, 144, 143] and len(rows["All"]) == 20
