@@ -120,7 +120,8 @@ def test_windows_reach_back_across_many_sparse_segments(spark):
 @pytest.mark.parametrize("values", [
     form.form_profile,
     form.league_changes,
-], ids=["form_profile", "league_change"])
+    form.season_spans,
+], ids=["form_profile", "league_change", "season_span"])
 def test_no_window_is_summed_game_by_game(spark, values):
     """Only running totals and single earlier rows are read, so the cost of a row does not grow with the window."""
     apps = form.team_appearances(spark.createDataFrame(ASH_GAMES, SCHEMA))
