@@ -122,7 +122,8 @@ def test_windows_reach_back_across_many_sparse_segments(spark):
     form.league_changes,
     form.season_spans,
     lambda stats: form.last_game(stats).select("team", "date", "rest_days"),
-], ids=["form_profile", "league_change", "season_span", "rest_days"])
+    lambda stats: form.last_game(stats).select("team", "date", "last_match_id", "red_cards"),
+], ids=["form_profile", "league_change", "season_span", "rest_days", "last_match_red_cards"])
 def test_no_window_is_summed_game_by_game(spark, values):
     """Only running totals and single earlier rows are read, so the cost of a row does not grow with the window."""
     apps = form.team_appearances(spark.createDataFrame(ASH_GAMES, SCHEMA))
