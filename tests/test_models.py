@@ -59,6 +59,17 @@ def test_unseen_division_scores(spark, table):
     _check_probabilities(learners.score(model, table.where("div = 'EC'")))
 
 
+def test_forest_splits_on_divisions_as_plain_numbers(spark, table):
+    result = F.expr("CASE div WHEN 'E0' THEN 'H' WHEN 'E1' THEN 'D' ELSE 'A' END")
+    decided = prep.with_label(table.withColumn("FTR", result))
+    model = learners.fit(decided, FEATURES, "rf", {"n_estimators": 10, "max_depth": 4, "max_features": "sqrt"})
+    trees = model.stages[-1].toDebugString
+    # The two numeric columns come first, then one column per division.
+    assert "(feature 2 <= 0.5)" in trees and "(feature 3 <= 0.5)" in trees
+    assert " in {" not in trees
+    assert learners.accuracy(learners.score(model, decided)) == 1.0
+
+
 def test_grid_search_validates_on_later_rows(spark, table):
     grid = {"n_estimators": [5], "max_depth": [2, 4], "max_features": ["sqrt"]}
     train, test = table.where("match_id < 450"), table.where("match_id >= 450")
