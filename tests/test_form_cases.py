@@ -142,3 +142,14 @@ def test_home_games_count_however_long_ago(spark):
             form.recent_games(form.window_stats(apps, probes, with_ids=True)).collect()}
     assert rows["Home"] == [2, 1, 0]
     assert rows["Away"] == [147, 146, 145, 144, 143] and len(rows["All"]) == 20
+
+
+def test_few_probe_dates_sort_only_the_games_of_their_segments(spark):
+    games = [(i, D(2010 + i // 4, 1 + 3 * (i % 4), 1), "s", "E0", *(("Ash", "Birch") if i % 3 else ("Birch", "Ash")), i % 4, 1, "HDA"[i % 3], i % 2, 0)
+             for i in range(60)]
+    apps = form.team_appearances(spark.createDataFrame(games, SCHEMA))
+    probes = spark.createDataFrame([("Ash", D(2024, 8, 1)), ("Ash", D(2026, 1, 9)), ("Cedar", D(2026, 1, 9))], "team string, date date")
+    every, few = (form.window_stats(apps, probes, with_ids=True, few_dates=few) for few in (False, True))
+    assert sorted(map(str, few.collect())) == sorted(map(str, every.collect()))
+    plans = [stats._jdf.queryExecution().optimizedPlan().toString() for stats in (every, few)]
+    assert ["LeftSemi" in plan for plan in plans] == [False, True]
