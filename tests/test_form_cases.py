@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from fixturelab.operators import form
+from fixturelab.plans import form as form_jobs
+from fixturelab.session import METHOD_LIMIT
 
 D = dt.date
 SCHEMA = ("match_id long, match_date date, season string, div string, home_team string, away_team string, "
@@ -153,3 +155,15 @@ def test_few_probe_dates_sort_only_the_games_of_their_segments(spark):
     assert sorted(map(str, few.collect())) == sorted(map(str, every.collect()))
     plans = [stats._jdf.queryExecution().optimizedPlan().toString() for stats in (every, few)]
     assert ["LeftSemi" in plan for plan in plans] == [False, True]
+
+
+def test_form_jobs_keep_generated_methods_small_enough_to_compile(spark, tmp_path):
+    session = spark.newSession()
+    rows = [(1, "1/8/2020", "Ash", "Birch"), (2, "5/8/2020", "Birch", "Ash")]
+    session.createDataFrame(rows, "match_id long, match_date string, home_team string, away_team string").write.parquet(f"{tmp_path}/match_rows.parquet")
+    session.conf.unset(METHOD_LIMIT)
+    form_jobs.rest_days(session, str(tmp_path))
+    assert session.conf.get(METHOD_LIMIT) == "8000"
+    session.conf.set(METHOD_LIMIT, "5000")
+    form_jobs.rest_days(session, str(tmp_path))
+    assert session.conf.get(METHOD_LIMIT) == "5000"
